@@ -182,7 +182,8 @@ def count_summary(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*agg) if keys else counts.agg(*agg)
 
 
-EMPTY_DETAILS = F.create_map().cast("map<string,bigint>")
+def empty_details() -> F.Column:
+    return F.create_map().cast("map<string,bigint>")
 
 
 def link_count_summary(graph: Graph, seed: int | None, direction: str) -> DataFrame:
@@ -197,7 +198,7 @@ def link_count_summary(graph: Graph, seed: int | None, direction: str) -> DataFr
         counts = typed_counts(graph, direction, seed=seed)
     s = count_summary(counts, [])
     return s.select(F.coalesce("count", F.lit(0).cast("bigint")).alias("count"),
-                    F.coalesce(F.when(F.size("details") > 0, F.col("details")), EMPTY_DETAILS).alias("details"))
+                    F.coalesce(F.when(F.size("details") > 0, F.col("details")), empty_details()).alias("details"))
 
 
 def typed_degree_all(graph: Graph, split_hubs: bool = True) -> DataFrame:
@@ -207,7 +208,7 @@ def typed_degree_all(graph: Graph, split_hubs: bool = True) -> DataFrame:
     ids = graph.node_ids().select(F.col("id").alias("seed_id"))
     out = ids.join(summary, "seed_id", "left")
     return out.select(F.col("seed_id").alias("node_id"), F.coalesce("count", F.lit(0).cast("bigint")).alias("count"),
-                      F.coalesce("details", EMPTY_DETAILS).alias("details"))
+                      F.coalesce("details", empty_details()).alias("details"))
 
 
 def dir_expansion(direction_col: str = "direction") -> F.Column:
@@ -236,7 +237,7 @@ def batch_link_counts(graph: Graph, requests: DataFrame, split_hubs: bool = True
     out = ok.join(summary, "request_id", "left")
     return (out.select("request_id", "seed_id", "direction",
                        F.coalesce("count", F.lit(0).cast("bigint")).alias("count"),
-                       F.coalesce("details", EMPTY_DETAILS).alias("details")),
+                       F.coalesce("details", empty_details()).alias("details")),
             rejected)
 
 

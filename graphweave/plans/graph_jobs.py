@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweave.functions.ids import parse_node_id, parse_node_ref
-from graphweave.functions.values import nan_to_null
+from graphweave.functions import ids as idf
+from graphweave.functions import values as vals
 from graphweave.graph import DIRECTIONS
 from graphweave.operators import adjacency as adj
 from graphweave.operators import nodes as nd
@@ -18,7 +18,7 @@ from graphweave.plans.tables import load_graph, load_table
 from graphweave.sources import graph_io
 
 
-def open_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and check the graph, register `nodes` and `edges`, report row counts."""
     return graph_io.table_counts(load_graph(spark, data_dir, register=True))
 
@@ -43,13 +43,13 @@ def node_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return nd.node_properties(load_graph(spark, data_dir).nodes)
 
 
-def nan_to_null_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nan_to_null(load_graph(spark, data_dir).nodes)
+def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vals.nan_to_null(load_graph(spark, data_dir).nodes)
 
 
-def parse_node_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_node_id(spark: SparkSession, data_dir: str) -> DataFrame:
     req = load_table(spark, data_dir, "lookup_requests")
-    return req.select("request_id", "node_ref", parse_node_id("node_ref").alias("node_id"))
+    return req.select("request_id", "node_ref", idf.parse_node_id("node_ref").alias("node_id"))
 
 
 def batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def neighbor_edges(spark: SparkSession, data_dir: str, seed: int = 10000000001,
 
 def node_neighbors(spark: SparkSession, data_dir: str, node_ref: str | None = "10000000001",
                    direction: str = "both") -> DataFrame:
-    return adj.node_neighborhood(load_graph(spark, data_dir), parse_node_ref(node_ref), direction)
+    return adj.node_neighborhood(load_graph(spark, data_dir), idf.parse_node_ref(node_ref), direction)
 
 
 def _typed(spark: SparkSession, data_dir: str, seed: int, direction: str) -> DataFrame:
@@ -112,12 +112,12 @@ def node_neighbor_count(spark: SparkSession, data_dir: str, node_ref: str | None
     """The link-count route: an unknown direction raises ValueError, a malformed
     id gives count 0 and an empty map."""
     adj.check_direction(direction)
-    return adj.link_count_summary(load_graph(spark, data_dir), parse_node_ref(node_ref), direction)
+    return adj.link_count_summary(load_graph(spark, data_dir), idf.parse_node_ref(node_ref), direction)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     req = load_table(spark, data_dir, "lookup_requests")
-    return req.select("request_id", "node_ref", parse_node_id("node_ref").alias("seed_id"), "direction")
+    return req.select("request_id", "node_ref", idf.parse_node_id("node_ref").alias("seed_id"), "direction")
 
 
 def batch_neighbor_counts(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
