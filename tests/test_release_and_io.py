@@ -174,3 +174,16 @@ def test_relationship_stream_survives_restart(spark):
     assert final.count() == rel.count()
     assert final.select("id").distinct().count() == rel.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_batch_search_trigram_path_matches_one_by_one(spark, monkeypatch, scale):
+    d = data_dir(scale)
+    graph = load_graph(spark, d)
+    req = load_table(spark, d, "search_requests")
+    crit = load_table(spark, d, "search_criteria")
+    # Every anchor column takes the trigram join, however few requests it has.
+    monkeypatch.setattr(search, "TRIGRAM_MIN_REQUESTS", 1)
+    pages, _ = search.batch_search(graph, req, crit)
+    got = {(r["request_id"], r["position"], r["row_id"]) for r in pages.collect()}
+    assert got == brute_force_batch_search(graph, req, crit)
