@@ -21,9 +21,12 @@ HOT_KEY_LIMIT = 1_000
 SALT_BUCKETS = 32
 
 
-def hot_keys(keys: DataFrame, min_rows: int = HOT_KEY_MIN_ROWS, limit: int = HOT_KEY_LIMIT) -> DataFrame:
+def hot_keys(keys: DataFrame, min_rows: int | None = None, limit: int | None = None) -> DataFrame:
     """The most frequent values of the single column of `keys` that occur at least
-    `min_rows` times, at most `limit` of them, as a one-column DataFrame `key`."""
+    `min_rows` times (default HOT_KEY_MIN_ROWS), at most `limit` of them (default
+    HOT_KEY_LIMIT), as a one-column DataFrame `key`."""
+    min_rows = HOT_KEY_MIN_ROWS if min_rows is None else min_rows
+    limit = HOT_KEY_LIMIT if limit is None else limit
     k = keys.columns[0]
     counts = keys.groupBy(F.col(k).alias("key")).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= min_rows).orderBy(F.desc("n"), "key").limit(limit).select("key")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphweave.operators.adjacency import count_summary, type_multiplicity
+from graphweave.session import shared_dir
 from graphweave.streaming.ingest import read_epochs, stream_reader, write_epoch
 
 UPDATE_SCHEMA = T.StructType([
@@ -29,9 +30,14 @@ def stream_typed_degree(spark: SparkSession, edges_source: str, edges_schema: T.
     `file_glob`) and return (node_id, count, details) for every node with at
     least one counted link, equal to the batch typed degree without its zero rows."""
     edges = stream_reader(spark, edges_schema, edges_source, file_glob, max_files_per_trigger).parquet(edges_source)
+    # The per-id type counts are computed once and stored in the shared
+    # checkpoint folder, so each micro-batch joins a stored table instead of
+    # aggregating the node table again.
+    shared_dir(spark)
+    types = type_multiplicity(nodes).checkpoint(eager=True)
     oriented = (edges.select(F.col("source_id").alias("seed_id"), F.col("target_id").alias("neighbor_id"))
                 .unionByName(edges.select(F.col("target_id").alias("seed_id"), F.col("source_id").alias("neighbor_id"))))
-    counts = (oriented.join(type_multiplicity(nodes), "neighbor_id")
+    counts = (oriented.join(types, "neighbor_id")
               .groupBy("seed_id", "node_type").agg(F.sum("k").alias("cnt")))
 
     def append(batch: DataFrame, epoch_id: int) -> None:
