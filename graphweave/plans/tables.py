@@ -30,7 +30,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_source(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def load_source(spark: SparkSession, data_dir: str, kind: str, fmt: str = "parquet") -> DataFrame:
     """A raw record source (`entity`, `officer`, `intermediary`, `address`,
-    `relationship`) with its declared schema; absent sources are empty."""
-    return read_records(spark, table_path(data_dir, f"{kind}_rows"), SOURCE_SCHEMAS[kind])
+    `relationship`) with its declared schema, from `<kind>_rows.parquet` or,
+    with fmt='csv', from a headed `<kind>_rows.csv`; absent sources are empty."""
+    path = table_path(data_dir, f"{kind}_rows") if fmt == "parquet" else f"{data_dir.rstrip('/')}/{kind}_rows.csv"
+    return read_records(spark, path, SOURCE_SCHEMAS[kind], fmt)

@@ -187,3 +187,24 @@ def test_batch_search_trigram_path_matches_one_by_one(spark, monkeypatch, scale)
     pages, _ = search.batch_search(graph, req, crit)
     got = {(r["request_id"], r["position"], r["row_id"]) for r in pages.collect()}
     assert got == brute_force_batch_search(graph, req, crit)
+
+
+def test_csv_release_round_trip(spark):
+    """A release exported to headed CSV builds the same graph as its Parquet form."""
+    d = data_dir("sf0.001")
+    csv_dir = fresh_dir()
+    for kind in ("entity", "officer", "intermediary", "address", "relationship"):
+        staging = fresh_dir() + "/out"
+        (spark.read.parquet(table_path(d, f"{kind}_rows")).coalesce(1).write
+         .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(staging))
+        part = next(f for f in os.listdir(staging) if f.endswith(".csv"))
+        shutil.move(os.path.join(staging, part), os.path.join(csv_dir, f"{kind}_rows.csv"))
+    from_csv = release_jobs.normalize_edges(spark, csv_dir, fmt="csv")
+    from_parquet = release_jobs.normalize_edges(spark, d)
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+    nodes_csv = release_jobs.normalize_nodes(spark, csv_dir, fmt="csv")
+    nodes_pq = release_jobs.normalize_nodes(spark, d)
+    # CSV has no null/empty distinction for text; compare with empty text read as null.
+    norm_pq = nodes_pq.withColumn("display_name", F.when(F.col("display_name") != "", F.col("display_name")))
+    assert nodes_csv.count() == nodes_pq.count()
+    assert nodes_csv.exceptAll(norm_pq).collect() == []
