@@ -72,12 +72,8 @@ def k_hop_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     req = (load_table(spark, data_dir, "lookup_requests")
            .select("request_id", parse_node_id("node_ref").alias("seed_id"), "direction")
            .where(F.col("seed_id").isNotNull() & F.col("direction").isin(*DIRECTIONS)))
-    parts = []
-    for d in DIRECTIONS:
-        r = req.where(F.col("direction") == d)
-        counts = traversal.two_hop_type_counts(graph, r.select("seed_id"), d)
-        parts.append(r.join(counts, "seed_id").select("request_id", "node_type", "nodes"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    counts = traversal.two_hop_counts_by_direction(graph, req.select("seed_id", "direction"))
+    return req.join(counts, ["seed_id", "direction"]).select("request_id", "node_type", "nodes")
 
 
 # Pattern of the default path query: officers of entities, and the entities' registered addresses.
