@@ -166,8 +166,10 @@ def typed_counts(graph: Graph, direction: str, seed: int | None = None, seeds: D
     adj = adjacency(graph.edges, direction, seed, seeds)
     keys = ["seed_id", "dir"] if by_dir else ["seed_id"]
     hot = degree_hot_keys(graph.edges) if split_hubs else None
-    paired = salted_join(adj.select(*keys, "neighbor_id", "edge_id"), type_multiplicity(graph.nodes),
-                         "neighbor_id", hot, spread=["edge_id", "seed_id"])
+    # A hub neighbour's rows come from many seeds, so the seed id spreads them;
+    # only the two end columns of the edges are read.
+    paired = salted_join(adj.select(*keys, "neighbor_id"), type_multiplicity(graph.nodes),
+                         "neighbor_id", hot, spread=["seed_id"])
     return paired.groupBy(*keys, "node_type").agg(F.sum("k").alias("cnt"))
 
 
