@@ -208,3 +208,21 @@ def test_csv_release_round_trip(spark):
     norm_pq = nodes_pq.withColumn("display_name", F.when(F.col("display_name") != "", F.col("display_name")))
     assert nodes_csv.count() == nodes_pq.count()
     assert nodes_csv.exceptAll(norm_pq).collect() == []
+
+
+def test_neighborhood_documents_split_into_bounded_parts(spark):
+    d = data_dir("sf0.001")
+    whole_dir, parts_dir = fresh_dir() + "/whole", fresh_dir() + "/parts"
+    whole = {r["request_id"]: (r["nodes"], r["edges"])
+             for r in release_jobs.export_neighborhoods_json(spark, d, whole_dir).collect()}
+    split = {r["request_id"]: (r["nodes"], r["edges"])
+             for r in release_jobs.export_neighborhoods_json(spark, d, parts_dir, max_part_entries=5).collect()}
+    assert whole == split
+    docs = [json.loads(line) for f in os.listdir(parts_dir) if f.endswith(".json")
+            for line in open(os.path.join(parts_dir, f))]
+    assert all(len(x["nodes"]) <= 15 and len(x["edges"]) <= 15 for x in docs)
+    assert any(x["parts"] > 1 for x in docs)
+    singles = [json.loads(line) for f in os.listdir(whole_dir) if f.endswith(".json")
+               for line in open(os.path.join(whole_dir, f))]
+    assert all(x["parts"] == 1 for x in singles) and len(singles) == len(whole)
+    assert all(set(x) == {"request_id", "part", "parts", "nodes", "edges"} for x in singles)
