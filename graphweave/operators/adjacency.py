@@ -59,10 +59,24 @@ def adjacency(edges: DataFrame, direction: str, seed: int | None = None,
     return adj
 
 
+def oriented_pairs(edges: DataFrame, with_dir: bool = False) -> DataFrame:
+    """(seed_id, neighbor_id[, dir]) for both orientations of every edge, from a
+    single scan of the two end columns (each edge yields an 'out' and an 'in' row)."""
+    def side(seed: str, nb: str, d: str) -> F.Column:
+        fields = [F.col(seed).alias("seed_id"), F.col(nb).alias("neighbor_id")]
+        return F.struct(*fields, F.lit(d).alias("dir")) if with_dir else F.struct(*fields)
+    both = F.explode(F.array(side("source_id", "target_id", "out"), side("target_id", "source_id", "in")))
+    return edges.select(both.alias("_o")).select("_o.*")
+
+
+def edge_ends(edges: DataFrame, name: str = "k") -> DataFrame:
+    """Both end ids of every edge as one column, from a single scan."""
+    return edges.select(F.explode(F.array("source_id", "target_id")).alias(name))
+
+
 def degree_hot_keys(edges: DataFrame) -> DataFrame:
     """Node ids that are an end of so many edges that joins on them must be split."""
-    ends = edges.select(F.col("source_id").alias("k")).unionByName(edges.select(F.col("target_id").alias("k")))
-    return hot_keys(ends)
+    return hot_keys(edge_ends(edges))
 
 
 def neighbors(graph: Graph, direction: str, seed: int | None = None, seeds: DataFrame | None = None,
@@ -163,8 +177,14 @@ def typed_counts(graph: Graph, direction: str, seed: int | None = None, seeds: D
     aggregation is partial-then-final, so a hub seed is pre-aggregated in
     every task before the shuffle.
     """
-    adj = adjacency(graph.edges, direction, seed, seeds)
     keys = ["seed_id", "dir"] if by_dir else ["seed_id"]
+    if seed is None and direction == "both":
+        # Every edge in both orientations: one scan of the two end columns.
+        adj = oriented_pairs(graph.edges, with_dir=by_dir)
+        if seeds is not None:
+            adj = adj.join(seeds.select("seed_id").distinct(), "seed_id", "left_semi")
+    else:
+        adj = adjacency(graph.edges, direction, seed, seeds)
     hot = degree_hot_keys(graph.edges) if split_hubs else None
     # A hub neighbour's rows come from many seeds, so the seed id spreads them;
     # only the two end columns of the edges are read.

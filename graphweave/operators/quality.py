@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphweave.graph import Graph
 from graphweave.operators.nodes import first_match
 from graphweave.operators.skew import salted_join
-from graphweave.operators.adjacency import degree_hot_keys
+from graphweave.operators.adjacency import degree_hot_keys, edge_ends, oriented_pairs
 
 
 def _ends_missing(edges: DataFrame, ids: DataFrame, end: str) -> DataFrame:
@@ -120,9 +120,7 @@ def top_degree_nodes(graph: Graph, k: int = 100) -> DataFrame:
     Degrees are a partial-then-final count per id; the top k are taken with a
     bounded take-ordered step, and only those k rows are numbered.
     """
-    ends = graph.edges.select(F.col("source_id").alias("id")).unionByName(
-        graph.edges.select(F.col("target_id").alias("id")))
-    degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    degree = edge_ends(graph.edges, "id").groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
     chosen = first_match(graph.nodes).select("id", "node_type", "display_name")
     ranked = degree.join(chosen, "id").orderBy(F.desc("degree"), F.asc("id")).limit(k)
     w = Window.orderBy(F.desc("degree"), F.asc("id"))
@@ -142,9 +140,7 @@ def neighbor_node_counts(graph: Graph, split_hubs: bool = True) -> DataFrame:
     split in the join that checks for node rows.
     """
     e = graph.edges
-    pairs = (e.select(F.col("source_id").alias("node_id"), F.col("target_id").alias("neighbor_id"))
-             .unionByName(e.select(F.col("target_id").alias("node_id"), F.col("source_id").alias("neighbor_id")))
-             .distinct())
+    pairs = oriented_pairs(e).select(F.col("seed_id").alias("node_id"), "neighbor_id").distinct()
     hot = degree_hot_keys(e) if split_hubs else None
     ids = graph.node_ids()
     known = salted_join(pairs, ids.select(F.col("id").alias("neighbor_id")), "neighbor_id", hot,
