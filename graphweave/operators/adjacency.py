@@ -30,6 +30,7 @@ ADJ_COLS = ["seed_id", "dir", "edge_id", "edge_type", "source_id", "target_id",
 
 
 def check_direction(direction: str) -> None:
+    """Raise ValueError unless the direction is exactly 'out', 'in' or 'both'."""
     if direction not in DIRECTIONS:
         raise ValueError(f"Invalid direction: {direction!r}; expected one of {', '.join(DIRECTIONS)}")
 
@@ -205,6 +206,7 @@ def count_summary(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def empty_details() -> F.Column:
+    """An empty type-to-count map, typed map<string,bigint>."""
     return F.create_map().cast("map<string,bigint>")
 
 

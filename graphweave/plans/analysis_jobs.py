@@ -12,46 +12,57 @@ from graphweave.plans.tables import load_graph, load_table
 
 
 def graph_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine structural defect counts of the graph, to check it before serving."""
     return quality.quality_report(load_graph(spark, data_dir))
 
 
 def duplicate_node_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids held by more than one node row, with row and distinct-version counts."""
     return quality.duplicate_node_ids(load_graph(spark, data_dir).nodes)
 
 
 def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges with an end that names no node, and which end is missing."""
     return quality.dangling_edges(load_graph(spark, data_dir))
 
 
 def node_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node rows and distinct ids per node type (null types grouped)."""
     return quality.node_type_counts(load_graph(spark, data_dir).nodes)
 
 
 def edge_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge counts per (source node type, edge type, target node type)."""
     return quality.edge_type_matrix(load_graph(spark, data_dir))
 
 
 def top_degree_nodes(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k node ids with the most incident edges, ranked, with name and type."""
     return quality.top_degree_nodes(load_graph(spark, data_dir), k)
 
 
 def approx_neighbor_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct neighbour ids (with node rows) of every node, either direction."""
     return quality.neighbor_node_counts(load_graph(spark, data_dir))
 
 
 def officer_directorships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per officer: entities served, their distinct jurisdictions and link count."""
     return analytics.officer_directorships(load_graph(spark, data_dir))
 
 
 def shared_address_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses registered to two or more distinct entities."""
     return analytics.shared_address_entities(load_graph(spark, data_dir))
 
 
 def co_directed_entities(spark: SparkSession, data_dir: str, entity_id: int = 10000000001) -> DataFrame:
+    """Entities sharing at least one officer with the given entity, with the number shared."""
     return analytics.co_directed_entities(load_graph(spark, data_dir), entity_id)
 
 
 def intermediary_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct client entities per intermediary, by the entity's jurisdiction."""
     return analytics.intermediary_client_counts(load_graph(spark, data_dir))
 
 
@@ -63,6 +74,7 @@ def watchlist_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbors_k_hop(spark: SparkSession, data_dir: str, seed: int = 20000000001, depth: int = 3,
                     direction: str = "both") -> DataFrame:
+    """Node ids within `depth` steps of a seed, each with its least number of steps."""
     return traversal.k_hop(load_graph(spark, data_dir), seed, depth, direction)
 
 

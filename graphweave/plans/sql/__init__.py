@@ -10,6 +10,7 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
+    """{job name: SQL text} for every reference query in this folder."""
     out = {}
     for f in resources.files(__package__).iterdir():
         if f.name.endswith(".sql"):

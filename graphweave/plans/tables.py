@@ -19,14 +19,17 @@ NODE_SOURCES = ("entity", "officer", "intermediary", "address")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def load_graph(spark: SparkSession, data_dir: str, register: bool = False) -> Graph:
+    """The published graph of a data folder, opened and checked."""
     return open_graph(spark, table_path(data_dir, "graph_nodes"), table_path(data_dir, "graph_edges"), register)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

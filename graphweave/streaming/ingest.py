@@ -34,6 +34,7 @@ def epoch_ids(batch: DataFrame, epoch_id: int) -> DataFrame:
 
 
 def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> None:
+    """Write one micro-batch as its own folder, replacing an earlier attempt at it."""
     df.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
 
 
