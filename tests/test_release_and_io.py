@@ -226,3 +226,44 @@ def test_neighborhood_documents_split_into_bounded_parts(spark):
                for line in open(os.path.join(whole_dir, f))]
     assert all(x["parts"] == 1 for x in singles) and len(singles) == len(whole)
     assert all(set(x) == {"request_id", "part", "parts", "nodes", "edges"} for x in singles)
+
+
+def test_typed_degree_stream_survives_restart(spark):
+    from graphweave.operators.adjacency import typed_degree_all
+    from graphweave.streaming.degree import stream_typed_degree
+    d = data_dir("sf0.001")
+    graph = load_graph(spark, d)
+    src, out = fresh_dir() + "/edges", fresh_dir()
+    drop_files(graph.edges.where("id % 2 = 0"), src, "first")
+    first = stream_typed_degree(spark, src, graph.edges.schema, graph.nodes, out + "/counts", out + "/ckpt",
+                                file_glob="*.parquet")
+    assert first.count() > 0
+    # More edges arrive; the running counts continue from the stored state.
+    drop_files(graph.edges.where("id % 2 = 1"), src, "second")
+    final = stream_typed_degree(spark, src, graph.edges.schema, graph.nodes, out + "/counts", out + "/ckpt",
+                                file_glob="*.parquet")
+    got = {r["node_id"]: (r["count"], dict(r["details"])) for r in final.collect()}
+    want = {r["node_id"]: (r["count"], dict(r["details"])) for r in typed_degree_all(graph, False).collect()
+            if r["count"] > 0}
+    assert got == want
+
+
+def test_node_record_streams_survive_restart(spark):
+    d = data_dir("sf0.001")
+    folders, out = {}, fresh_dir()
+    totals = 0
+    for kind in ("entity", "officer", "intermediary", "address"):
+        rows = spark.read.parquet(table_path(d, f"{kind}_rows"))
+        totals += rows.count()
+        folders[kind] = fresh_dir() + f"/{kind}"
+        drop_files(rows.where("loaded_at < '2026-02-15'"), folders[kind], "first")
+    sources = {k: (v, "*.parquet") for k, v in folders.items()}
+    stream_ingest.ingest_node_records(spark, sources, out + "/nodes", out + "/ckpt")
+    for kind in folders:
+        rows = spark.read.parquet(table_path(d, f"{kind}_rows"))
+        drop_files(rows.where("loaded_at >= '2026-02-15'"), folders[kind], "second")
+    final = stream_ingest.ingest_node_records(spark, sources, out + "/nodes", out + "/ckpt")
+    want = release_jobs.normalize_nodes(spark, d)
+    got = final.select("id", "display_name", "node_type")
+    assert final.count() == totals
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
