@@ -26,9 +26,6 @@ from graphweave.graph import DIRECTIONS, Graph
 from graphweave.operators.nodes import first_match, node_properties
 from graphweave.operators.skew import hot_keys, salted_join
 
-ADJ_COLS = ["seed_id", "dir", "edge_id", "edge_type", "source_id", "target_id", "neighbor_id"]
-
-
 def check_direction(direction: str) -> None:
     """Raise ValueError unless the direction is exactly 'out', 'in' or 'both'."""
     if direction not in DIRECTIONS:
@@ -125,9 +122,6 @@ def neighbor_nodes(graph: Graph, seed: int, direction: str = "both") -> DataFram
     return nb_ids.join(chosen, "id").select("seed_id", *graph.nodes.columns)
 
 
-NEIGHBORHOOD_COLS = ["seed_id", "kind", "id", "node_type", "display_name", "properties", "type", "source", "target"]
-
-
 def node_neighborhood(graph: Graph, seed: int | None, direction: str) -> DataFrame:
     """The one-hop subgraph as rows of two kinds.
 

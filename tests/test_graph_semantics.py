@@ -208,3 +208,10 @@ def test_nan_and_property_text(spark):
     assert props[3]["risk_score"] == "0.0000001"
     assert props[3]["first_seen"] == "2020-01-02 03:04:05"
     assert math.isnan(df.where("id = 2").first()["risk_score"])
+
+
+def test_assert_servable(graph):
+    report = quality.quality_report(graph)
+    quality.assert_servable(report, {"duplicate_node_ids": 0})
+    with pytest.raises(ValueError, match="dangling_source"):
+        quality.assert_servable(report, {"dangling_source": 0, "self_loops": 5})
