@@ -1,0 +1,44 @@
+"""Connected components of a link table, by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from graphweave.llm.storage import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component) for every id in `links` (a, b): component is the smallest id reachable, itself included.
+
+    Each step replaces links by links to the smallest neighbour, so the table never grows beyond the number of
+    links and every component ends as a star around its smallest id. The number of steps grows with the logarithm
+    of the component size. Nulls and self-links are ignored; an empty table gives an empty result.
+    """
+    edges = (
+        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    )
+    edges, before = stored(edges, "links"), None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
+                edges.select("v", "v").distinct()
+            )
+        before = state
+        edges = stored(_small_star(_large_star(edges)), "links")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest member of its neighbourhood."""
+    both = edges.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+                        .alias("e")).select("e.u", "e.v")
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(least, "u").where("v > u AND v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    others = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return others.union(least.select("u", F.col("m").alias("v"))).distinct()

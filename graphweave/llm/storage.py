@@ -1,0 +1,18 @@
+"""Intermediate results kept as Parquet in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from graphweave.session import new_run_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once under `spark.checkpoint.dir` and read it back.
+
+    This cuts the lineage: later steps neither repeat the work nor depend on any executor's local disk. Unlike
+    `checkpoint()`, it computes the rows once and keeps them in compressed columns.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
