@@ -2,11 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from graphweave.llm.fingerprints import document_fingerprints
 from graphweave.llm.near_duplicates import near_duplicates
+from graphweave.llm.packing import pack_documents
+from graphweave.llm.sharding import assign_shards
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to, and whether it is the one to keep."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicates(_documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(_documents(spark, data_dir), tokenizer_file or default_tokenizer())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in 40 shards of near-equal size in bytes."""
+    return assign_shards(_documents(spark, data_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike each is to an edited copy and to the next document."""
+    return document_fingerprints(_documents(spark, data_dir))
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
