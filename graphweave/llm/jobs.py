@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.llm.fingerprints import document_fingerprints
+from graphweave.llm.languages import identify_languages
 from graphweave.llm.near_duplicates import near_duplicates
 from graphweave.llm.packing import pack_documents
+from graphweave.llm.quality import quality
 from graphweave.llm.sharding import assign_shards
+from graphweave.llm.toxicity import toxicity
+from graphweave.llm.training import held_out
+from graphweave.llm.vector_duplicates import near_duplicate_vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +46,32 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_fingerprints(_documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled ones."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity(_documents(spark, data_dir), labels).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, learnt from the labelled ones."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return quality(_documents(spark, data_dir), labels).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from the documents that name theirs."""
+    documents = _documents(spark, data_dir)
+    return identify_languages(documents, documents.where(~held_out())).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each embedding has, and the group it belongs to."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
