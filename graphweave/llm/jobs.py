@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.llm.fingerprints import document_fingerprints
-from graphweave.llm.languages import identify_languages
+from graphweave.llm.languages import language
+from graphweave.llm.mixing import describe, mix
 from graphweave.llm.near_duplicates import near_duplicates
 from graphweave.llm.packing import pack_documents
-from graphweave.llm.quality import quality
+from graphweave.llm.quality import quality_score
 from graphweave.llm.sharding import assign_shards
-from graphweave.llm.toxicity import toxicity
+from graphweave.llm.storage import stored
+from graphweave.llm.toxicity import toxicity_score
 from graphweave.llm.training import held_out
 from graphweave.llm.vector_duplicates import near_duplicate_vectors
 
+# Texts that score lower count as junk.
+MIN_QUALITY = 0.3
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -46,25 +52,32 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_fingerprints(_documents(spark, data_dir))
 
 
+def _scores(spark: SparkSession, data_dir: str, score: Callable[..., Column], threshold: float) -> DataFrame:
+    documents, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    return documents.select("doc_id", held_out().alias("held_out"), score(documents, labels).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labelled ones."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return toxicity(_documents(spark, data_dir), labels).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return _scores(spark, data_dir, toxicity_score, 0.5)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document's text is, learnt from the labelled ones."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality(_documents(spark, data_dir), labels).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return _scores(spark, data_dir, quality_score, MIN_QUALITY)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learnt from the documents that name theirs."""
     documents = _documents(spark, data_dir)
-    return identify_languages(documents, documents.where(~held_out())).select(
-        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    found = documents.select("doc_id", held_out().alias("held_out"), language(documents.where(~held_out())).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to draw so that sources, languages and topics have evened-out shares of the tokens."""
+    return mix(stored(describe(_documents(spark, data_dir)), "described"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

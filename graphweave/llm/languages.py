@@ -77,38 +77,32 @@ def train(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     return names, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def has_letter(text: str = "text") -> Column:
-    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+def language(training: DataFrame, text: str = "text") -> Column:
+    """A struct (lang, score) for the column `text`: one of the languages of `training` (text, lang), and its probability.
 
-
-def identify_languages(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of `documents` (doc_id, text, ...).
-
-    `lang_pred` is one of the languages of `training` (text, lang), and `score` its probability under the model. Texts
-    that are null or have no letter, and all texts where nothing can be learnt, are `und` with a score of 0. Ties go to
-    the language first in the alphabet. Repeated rows are scored each for itself; other columns are ignored.
+    Texts that are null or have no letter, and all texts where nothing can be learnt, are `und` with a score of 0. Ties
+    go to the language first in the alphabet.
     """
     names, logs = train(training)
-    model = documents.sparkSession.sparkContext.broadcast((names, logs))
+    model = training.sparkSession.sparkContext.broadcast((np.array(names, dtype=object), logs))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(texts: pa.Array) -> pa.Array:
         names, logs = model.value
-        labels = np.array([*names, UNDETERMINED], dtype=object)
-        for batch in batches:
-            letters = np.array(batch.column(2).to_pylist(), dtype=bool)
-            for chunk in text_chunks(batch.column(1)):
-                total = np.zeros((chunk.n, len(names)))
-                for slots, bounds in gram_slots(chunk):
-                    for k in range(len(names)):
-                        sums = np.concatenate([[0], np.cumsum(logs[k][slots], dtype=np.float64)])
-                        total[:, k] += sums[bounds[1:]] - sums[bounds[:-1]]
-                known = letters[chunk.first : chunk.first + chunk.n] & bool(names)
-                best = np.where(known, total.argmax(axis=1) if names else 0, len(names))
-                top = total.max(axis=1, initial=-np.inf, keepdims=True)
-                share = 1 / np.exp(np.where(known[:, None], total - top, 0)).sum(axis=1) if names else np.zeros(chunk.n)
-                yield pa.record_batch({"doc_id": batch.column(0).slice(chunk.first, chunk.n),
-                                       "lang_pred": pa.array(labels[best], pa.string()),
-                                       "score": np.where(known, share, 0.0)})
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.withColumn("letter", has_letter()).mapInArrow(score, "doc_id long, lang_pred string, score double")
+        langs, scores = [np.zeros(0, dtype=object)], [np.zeros(0)]
+        for chunk in text_chunks(texts):
+            total = np.zeros((chunk.n, len(names)))
+            for slots, bounds in gram_slots(chunk):
+                for k in range(len(names)):
+                    sums = np.concatenate([[0], np.cumsum(logs[k][slots], dtype=np.float64)])
+                    total[:, k] += sums[bounds[1:]] - sums[bounds[:-1]]
+            langs.append(names[total.argmax(axis=1)])
+            scores.append(1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(langs), pa.string()), pa.array(np.concatenate(scores))],
+                                          ["lang", "score"])
+
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not names:
+        return nothing
+    whole = F.col(text).cast("string")
+    found = F.arrow_udf(predict, "lang string, score double")(whole)
+    return F.when(F.coalesce(whole.rlike(r"\p{L}"), F.lit(False)), found).otherwise(nothing)

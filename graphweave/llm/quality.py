@@ -7,11 +7,9 @@ from these labels where to look: a gated attention weight for each passage, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweave.llm.textbytes import LOWER, Chunk, span_hashes, split_words, text_chunks
@@ -128,21 +126,18 @@ def train(sample: list[tuple[int, np.ndarray]]) -> AttentionModel:
     return model
 
 
-def quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score) for every row of `documents` (doc_id, text, ...): near 1 for good texts, near 0 for junk.
+def quality_score(documents: DataFrame, labels: DataFrame, text: str = "text") -> Column:
+    """The score of the column `text`, from 0 for junk to 1 for good texts.
 
-    Learns from `labels` (doc_id, quality), outside the held-out fold. Null, empty and wordless texts are one passage of
-    zeros and score alike. Without labels the model is untrained and scores mean nothing. Repeated rows are scored each
-    for itself; other columns are ignored.
+    Learns from the texts of `documents` (doc_id, text) and `labels` (doc_id, quality), outside the held-out fold. Null,
+    empty and wordless texts are one passage of zeros and score alike. Without labels the model is untrained and scores
+    mean nothing.
     """
     model = documents.sparkSession.sparkContext.broadcast(
         train(labelled_sample(documents, labels, "quality", _by_document, np.float32)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
-                yield pa.record_batch({"doc_id": batch.column(0).slice(chunk.first, chunk.n),
-                                       "score": model.value.forward(*passages(chunk))["score"]})
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [model.value.forward(*passages(chunk))["score"] for chunk in text_chunks(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(score, "doc_id long, score double")
+    return F.arrow_udf(score, "double")(F.col(text).cast("string"))

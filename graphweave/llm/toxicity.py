@@ -11,11 +11,9 @@ always per word: over the whole text and over its one, two and three most tellin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweave.llm.textbytes import LOWER, Chunk, span_hashes, split_words, text_chunks
@@ -75,12 +73,12 @@ def evidence(slots: np.ndarray, doc: np.ndarray, n: int, ratios: np.ndarray) ->
     return out
 
 
-def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score) for every row of `documents` (doc_id, text, ...): near 1 for toxic texts, near 0 for others.
+def toxicity_score(documents: DataFrame, labels: DataFrame, text: str = "text") -> Column:
+    """The score of the column `text`, near 1 for toxic texts and near 0 for others.
 
-    Learns from `labels` (doc_id, toxic), outside the held-out fold. Null, empty and wordless texts get the score of a
-    text without evidence. Without usable labels, or with labels of one class only, scores follow that class's share.
-    Repeated rows are scored each for itself; other columns are ignored.
+    Learns from the texts of `documents` (doc_id, text) and `labels` (doc_id, toxic), outside the held-out fold. Null,
+    empty and wordless texts get the score of a text without evidence. Without usable labels, or with labels of one
+    class only, scores follow that class's share.
     """
     sample = labelled_sample(documents, labels, "toxic", _by_document, np.int32)
     # Weights are fitted on evidence from other texts' counts: in a text's own counts its rare words stand out.
@@ -93,13 +91,9 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ratios = log_ratios(sample)
     model = documents.sparkSession.sparkContext.broadcast((ratios, weights))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(texts: pa.Array) -> pa.Array:
         ratios, weights = model.value
-        for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
-                x = evidence(*expressions(chunk), chunk.n, ratios)
-                yield pa.record_batch({"doc_id": batch.column(0).slice(chunk.first, chunk.n),
-                                       "score": sigmoid(x @ weights[:-1] + weights[-1])})
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(score, "doc_id long, score double")
+        found = [evidence(*expressions(chunk), chunk.n, ratios) for chunk in text_chunks(texts)]
+        return pa.array(sigmoid(np.concatenate([np.zeros((0, 1 + TOP)), *found]) @ weights[:-1] + weights[-1]))
+
+    return F.arrow_udf(score, "double")(F.col(text).cast("string"))
