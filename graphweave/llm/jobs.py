@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.llm.fingerprints import document_fingerprints
+from graphweave.llm.language_model import text_log_probabilities
 from graphweave.llm.languages import language
 from graphweave.llm.mixing import describe, mix
 from graphweave.llm.near_duplicates import near_duplicates
@@ -80,6 +81,14 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(stored(describe(_documents(spark, data_dir)), "described"))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document's text is to a language model learnt from four in five of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    documents = _documents(spark, data_dir)
+    return text_log_probabilities(documents, documents.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many near copies each embedding has, and the group it belongs to."""
     return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
