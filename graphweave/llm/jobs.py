@@ -85,7 +85,7 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document's text is to a language model learnt from four in five of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     documents = _documents(spark, data_dir)
-    return text_log_probabilities(documents, documents.where(~held_out)).select(
+    return text_log_probabilities(documents, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 

@@ -45,7 +45,7 @@ class Chunk:
         return len(self.offsets) - 1
 
 
-def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
+def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_docs: int = CHUNK_DOCS) -> Iterator[Chunk]:
     """The texts of one Arrow column in runs of about `max_bytes`."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -58,7 +58,7 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk
     i = 0
     while i < len(binary):
         j = int(np.searchsorted(offsets, offsets[i] + max_bytes, side="right")) - 1
-        j = min(max(j, i + 1), i + CHUNK_DOCS, len(binary))
+        j = min(max(j, i + 1), i + max_docs, len(binary))
         yield Chunk(i, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         i = j
 
