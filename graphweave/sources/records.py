@@ -56,15 +56,15 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     have a header line; they are read in PERMISSIVE mode, which keeps a row that
     has more fields than the header (the extra trailing field is dropped) and
     fills missing trailing fields with null, so no record is lost. Text keeps
-    its leading and trailing spaces; records must not span lines, so files can
-    be split across tasks.
+    its leading and trailing spaces; quoted text may hold
+    doubled quotes, commas and line breaks, so each file is read by one task.
     """
     reader = spark.read.schema(schema)
     try:
         if fmt == "parquet":
             return reader.parquet(path)
         if fmt == "csv":
-            return reader.options(header=True, mode="PERMISSIVE", multiLine=False, enforceSchema=True,
+            return reader.options(header=True, mode="PERMISSIVE", multiLine=True, quote='"', escape='"', enforceSchema=True,
                                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
         raise ValueError(f"unsupported source format: {fmt}")
     except AnalysisException as e:
