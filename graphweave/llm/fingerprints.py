@@ -25,7 +25,7 @@ def anchors(text: str) -> Column:
     A text of fewer than three words has one anchor, the hash of the whole.
     """
     last = RUN_WORDS - 1
-    inner = ", ".join(f"get(h, i + {k})" for k in range(1, last))
+    inner = ", ".join(f"get(h, i + {k})" for k in range(1, last))  # the words between the edges
     run = ", ".join(f"get(h, i + {k})" for k in range(RUN_WORDS))
     # The outer transform names the array of word hashes, so that it is computed once.
     return F.expr(f"""
@@ -33,7 +33,7 @@ def anchors(text: str) -> Column:
             transform(array(transform(split({text}, '{_BREAK}'), w -> xxhash64(w))), h ->
                 IF(size(h) < {RUN_WORDS}, array(xxhash64({text})),
                    filter(transform(slice(h, 1, greatest(size(h) - {last}, 0)), (x, i) ->
-                       IF(least(x, get(h, i + {last})) <= least({inner}), xxhash64({run}), NULL)), a -> a IS NOT NULL))
+                       IF(least(x, get(h, i + {last})) <= array_min(array({inner})), xxhash64({run}), NULL)), a -> a IS NOT NULL))
             )[0])), 1, {SKETCH})""")
 
 
