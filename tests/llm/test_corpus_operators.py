@@ -207,3 +207,16 @@ def test_language_model_base_is_exact(documents, texts, empty):
         assert r["base_score"] == pytest.approx(sum(np.log10(counts.get(w, 0) + 0.5) - mass for w in own))
         assert r["score"] < 0
     assert text_log_probabilities(empty, F.lit(True)).count() == 0
+
+
+def test_language_model_recalls_passages_of_other_texts(spark):
+    rng = random.Random(5)
+    words = made_up_texts(1)[0].split() + ["".join(rng.choices("ijklmnop", k=5)) for _ in range(300)]
+    passages = [rng.choices(words, k=200) for _ in range(12)]
+    rows = [(i, " ".join(p)) for i, p in enumerate(passages)]
+    rows += [(100, " ".join(passages[3])), (101, " ".join(rng.sample(passages[3], 200)))]
+    scored = text_log_probabilities(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100)
+    score = {r["doc_id"]: r["score"] for r in scored.collect()}
+    assert score[100] > 0.6 * score[101]
+    # A text learnt from doesn't recall itself.
+    assert score[5] < 0.6 * score[101]
