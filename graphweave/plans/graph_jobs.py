@@ -144,7 +144,7 @@ def batch_neighbor_counts(spark: SparkSession, data_dir: str, rejected_dir: str
     are written to `rejected_dir` (a fresh run folder when not given)."""
     from graphweave.session import new_run_dir
     counts, rejected = adj.batch_link_counts(load_graph(spark, data_dir), _requests(spark, data_dir))
-    rejected.select("request_id", "node_ref", "direction").write.mode("overwrite").parquet(
+    rejected.select("request_id", "node_ref", "direction").write.parquet(
         rejected_dir or new_run_dir(spark, "rejected-lookup-requests"))
     return counts
 

@@ -101,10 +101,10 @@ def describe_schema(spark: SparkSession, graph: Graph) -> DataFrame:
 
 
 def write_sorted_by_id(df: DataFrame, path: str) -> None:
-    """Write a table as Parquet, replacing an earlier copy, range-partitioned and
+    """Write a table as Parquet to a folder that must not exist yet, range-partitioned and
     sorted by id so that every file and row group covers a narrow id range that
     readers can skip by min/max statistics."""
-    df.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(path)
+    df.repartitionByRange("id").sortWithinPartitions("id").write.parquet(path)
 
 
 def write_graph(spark: SparkSession, graph: Graph, out_dir: str) -> DataFrame:

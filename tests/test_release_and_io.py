@@ -7,9 +7,11 @@ import tempfile
 
 import pytest
 from conftest import data_dir
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from graphweave.operators import ingest, search
+from graphweave.operators.adjacency import node_neighborhood
 from graphweave.plans import graph_jobs, release_jobs
 from graphweave.plans.tables import load_graph, load_table, table_path
 from graphweave.sources import graph_io, json_export, read_records
@@ -74,7 +76,9 @@ def test_write_graph_round_trip(spark):
     back = spark.read.parquet(out + "/nodes")
     assert back.exceptAll(g.nodes).count() == 0 and g.nodes.exceptAll(back).count() == 0
     assert back.where(F.isnan("risk_score")).count() == g.nodes.where(F.isnan("risk_score")).count()
-    graph_io.write_graph(spark, g, out)  # replaces the earlier copy
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):  # an earlier copy is never deleted
+        graph_io.write_graph(spark, g, out)
+    assert spark.read.parquet(out + "/nodes").count() == g.nodes.count()
     assert spark.read.parquet(out + "/edges").count() == g.edges.count()
 
 
@@ -210,22 +214,24 @@ def test_csv_release_round_trip(spark):
     assert nodes_csv.exceptAll(norm_pq).collect() == []
 
 
-def test_neighborhood_documents_split_into_bounded_parts(spark):
-    d = data_dir("sf0.001")
-    whole_dir, parts_dir = fresh_dir() + "/whole", fresh_dir() + "/parts"
-    whole = {r["request_id"]: (r["nodes"], r["edges"])
-             for r in release_jobs.export_neighborhoods_json(spark, d, whole_dir).collect()}
-    split = {r["request_id"]: (r["nodes"], r["edges"])
-             for r in release_jobs.export_neighborhoods_json(spark, d, parts_dir, max_part_entries=5).collect()}
-    assert whole == split
-    docs = [json.loads(line) for f in os.listdir(parts_dir) if f.endswith(".json")
-            for line in open(os.path.join(parts_dir, f))]
-    assert all(len(x["nodes"]) <= 15 and len(x["edges"]) <= 15 for x in docs)
-    assert any(x["parts"] > 1 for x in docs)
-    singles = [json.loads(line) for f in os.listdir(whole_dir) if f.endswith(".json")
-               for line in open(os.path.join(whole_dir, f))]
-    assert all(x["parts"] == 1 for x in singles) and len(singles) == len(whole)
-    assert all(set(x) == {"request_id", "part", "parts", "nodes", "edges"} for x in singles)
+def test_one_neighborhood_document_per_request(spark):
+    d, out = data_dir("sf0.001"), fresh_dir() + "/documents"
+    sizes = {r["request_id"]: (r["nodes"], r["edges"])
+             for r in release_jobs.export_neighborhoods_json(spark, d, out).collect()}
+    docs = [json.loads(line) for f in os.listdir(out) if f.endswith(".txt")
+            for line in open(os.path.join(out, f)) if line.strip()]
+    assert len(docs) == len(sizes)
+    assert {x["request_id"]: (len(x["nodes"]), len(x["edges"])) for x in docs} == sizes
+    assert all(set(x) == {"request_id", "nodes", "edges"} for x in docs)
+    # The largest document lists exactly what the one-node neighbourhood does.
+    hub = max(docs, key=lambda x: len(x["edges"]))
+    ref, direction = spark.read.parquet(table_path(d, "lookup_requests")).where(
+        F.col("request_id") == hub["request_id"]).select("node_ref", "direction").first()
+    hood = node_neighborhood(load_graph(spark, d), int(ref), direction).collect()
+    assert {x["id"]: x for x in hub["nodes"]} == {
+        r["id"]: {c: r[c] for c in ("id", "node_type", "display_name", "properties")} for r in hood if r["kind"] == "node"}
+    assert sorted((x["id"], x["type"], x["source"], x["target"]) for x in hub["edges"]) == sorted(
+        (r["id"], r["type"], r["source"], r["target"]) for r in hood if r["kind"] == "edge")
 
 
 def test_typed_degree_stream_survives_restart(spark):
