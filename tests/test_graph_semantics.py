@@ -215,3 +215,14 @@ def test_assert_servable(graph):
     quality.assert_servable(report, {"duplicate_node_ids": 0})
     with pytest.raises(ValueError, match="dangling_source"):
         quality.assert_servable(report, {"dangling_source": 0, "self_loops": 5})
+
+
+def test_batch_search_null_value_matches_nothing(spark, graph):
+    requests = spark.createDataFrame(
+        [(1, "nodes", True, 25, 0), (2, "nodes", False, 25, 0), (3, "nodes", True, 25, 0)],
+        "request_id bigint, target_table string, fuzzy boolean, page_limit int, page_offset int")
+    criteria = spark.createDataFrame(
+        [(1, 1, "display_name", None), (2, 1, "display_name", None), (3, 1, "display_name", "alpha")],
+        "request_id bigint, criterion_no int, column_name string, value string")
+    pages, _ = search.batch_search(graph, requests, criteria)
+    assert sorted((r["request_id"], r["row_id"]) for r in pages.collect()) == [(3, 1), (3, 2)]
