@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphweave.graph import Graph
-from graphweave.session import shared_dir
+from graphweave.operators.skew import hot_keys, salted_join
+from graphweave.session import shared_dir, stored
 from graphweave.sources.graph_io import table_counts, write_sorted_by_id
 
 # Node type given to the records of each source, and the column that names them.
@@ -87,7 +88,7 @@ def normalize_edges(relationships: DataFrame) -> DataFrame:
 def build_graph(spark: SparkSession, sources: dict[str, DataFrame], relationships: DataFrame,
                 out_dir: str) -> DataFrame:
     """Turn one release into node and edge tables written as Parquet under
-    `out_dir/nodes` and `out_dir/edges` (replacing an earlier copy), and return
+    `out_dir/nodes` and `out_dir/edges` (new folders), and return
     (table_name, row_count) read back from the written tables."""
     nodes = union_node_sources(sources, tag=False)
     edges = normalize_edges(relationships)
@@ -96,17 +97,84 @@ def build_graph(spark: SparkSession, sources: dict[str, DataFrame], relationship
     return table_counts(Graph(spark.read.parquet(f"{out_dir}/nodes"), spark.read.parquet(f"{out_dir}/edges")))
 
 
+def with_known_ends(relationships: DataFrame, known: DataFrame) -> DataFrame:
+    """The relationships with `start_known` and `end_known`: whether each end is one of the distinct ids `_id` of
+    `known`. Ends that many relationships share are split over many tasks."""
+    hot = hot_keys(relationships.select(F.explode(F.array("node_id_start", "node_id_end")).alias("id")))
+    for key, other, flag in (("node_id_start", "node_id_end", "start_known"), ("node_id_end", "node_id_start", "end_known")):
+        ids = known.select(F.col("_id").alias(key), F.lit(True).alias(flag))
+        relationships = salted_join(relationships, ids, key, hot, spread=[other], how="left").withColumn(
+            flag, F.coalesce(flag, F.lit(False)))
+    return relationships
+
+
 def release_link_check(sources: dict[str, DataFrame], relationships: DataFrame) -> DataFrame:
     """Every relationship row with start_known, end_known, self_loop and
     rel_type_missing flags. Known ids are the non-null node ids of the sources."""
     known = reduce(DataFrame.unionByName, [s.select(F.col("node_id").cast("bigint").alias("_id")) for s in
                                            sources.values()]).where(F.col("_id").isNotNull()).distinct()
-    start = known.select(F.col("_id").alias("node_id_start"), F.lit(True).alias("start_known"))
-    end = known.select(F.col("_id").alias("node_id_end"), F.lit(True).alias("end_known"))
-    r = relationships.join(start, "node_id_start", "left").join(end, "node_id_end", "left")
+    r = with_known_ends(relationships, known)
     return r.select("node_id_start", "node_id_end", "rel_type",
-                    F.coalesce("start_known", F.lit(False)).alias("start_known"),
-                    F.coalesce("end_known", F.lit(False)).alias("end_known"),
+                    "start_known", "end_known",
                     (F.col("node_id_start") == F.col("node_id_end")).alias("self_loop"),
                     F.col("rel_type").isNull().alias("rel_type_missing"), *[
                         c for c in relationships.columns if c not in ("node_id_start", "node_id_end", "rel_type")])
+
+
+def publish_release(sources: dict[str, DataFrame], relationships: DataFrame, out_dir: str) -> DataFrame:
+    """Turn one release into a graph fit to serve; return its nodes with their numbers of published edges.
+
+    Written under `out_dir`, which must not exist yet: `nodes` (one row per id, from its latest record; ties go to the
+    smallest node_type, then display_name), `edges` (typed, both ends published, repeats merged, dense ids),
+    `rejected_records` (no id) and `rejected_relationships` (with the reason).
+    """
+    spark = relationships.sparkSession
+    records = reduce(DataFrame.unionByName, [normalize_source(s, k, ("loaded_at",)) for k, s in sources.items()])
+    age = F.coalesce(-F.unix_micros("loaded_at"), F.lit((1 << 63) - 1)).alias("age")
+    latest = (records.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.min(F.struct(age, "node_type", "display_name")).alias("r")).select("id", "r.node_type", "r.display_name"))
+    write_sorted_by_id(latest, f"{out_dir}/nodes")
+    nodes = spark.read.schema(latest.schema).parquet(f"{out_dir}/nodes")
+    unnamed = [s.where(F.col("node_id").isNull()).withColumn("source", F.lit(k)) for k, s in sources.items()]
+    reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), unnamed).write.parquet(f"{out_dir}/rejected_records")
+
+    reason = (F.when(F.col("rel_type").isNull(), "no type").when(~F.col("start_known"), "unknown start")
+              .when(~F.col("end_known"), "unknown end"))
+    checked = stored(with_known_ends(relationships, nodes.select(F.col("id").alias("_id"))).withColumn("reason", reason), "checked")
+    checked.where("reason IS NOT NULL").write.parquet(f"{out_dir}/rejected_relationships")
+    content = [c for c in relationships.columns if c != "loaded_at"]
+    merged = checked.where("reason IS NULL").groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
+    new_edges = normalize_edges(merged.select(*relationships.columns))
+    write_sorted_by_id(new_edges, f"{out_dir}/edges")
+    edges = spark.read.schema(new_edges.schema).parquet(f"{out_dir}/edges")
+
+    end = F.explode(F.array(F.struct(F.col("source_id").alias("id"), F.lit(1).alias("leaves")),
+                            F.struct(F.col("target_id").alias("id"), F.lit(0).alias("leaves"))))
+    degrees = edges.select(end.alias("e")).groupBy("e.id").agg(
+        F.sum("e.leaves").alias("edges_out"), F.sum(1 - F.col("e.leaves")).alias("edges_in"))
+    return nodes.join(degrees, "id", "left").fillna(0, ["edges_out", "edges_in"])
+
+
+def _party_name(name: str) -> Column:
+    """A name without differences in case and spacing; null if blank. The final form of sigma counts as the other."""
+    spaced = F.trim(F.regexp_replace(name, r"[ \t\r\n]+", " "))
+    return F.when(spaced != "", F.translate(F.lower(spaced), "ς", "σ"))
+
+
+def release_name_matches(sources: dict[str, DataFrame], nodes: DataFrame) -> DataFrame:
+    """Every record of a release with the number of node ids of its type that bear its name, and the smallest of them.
+
+    The nodes are first counted per type and name, so that a common name adds one row to the join and no record is
+    compared with more than that.
+    """
+    named = nodes.select("node_type", _party_name("display_name").alias("_name"), F.col("id").alias("match_id"))
+    known = (named.where("_name IS NOT NULL").distinct().groupBy("node_type", "_name")
+             .agg(F.count("*").alias("matches"), F.min("match_id").alias("match_id")))
+    known = known.select(F.concat_ws(":", "node_type", "_name").alias("_party"), "matches", "match_id")
+    records = union_node_sources(sources, tag=False)
+    name = _party_name("display_name")
+    records = records.withColumn("_party", F.when(name.isNotNull(), F.concat_ws(":", "node_type", name)))
+    # Records without a name match nothing; an empty key, which no node has, is spread like any other common one.
+    records = records.fillna("", ["_party"])
+    found = salted_join(records, known, "_party", hot_keys(records.select("_party")), spread=["id", "display_name"], how="left")
+    return found.select("id", "display_name", "node_type", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"), "match_id")

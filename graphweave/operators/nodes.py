@@ -18,16 +18,22 @@ def choice_order(nodes: DataFrame) -> list[str]:
     return ["node_type", "display_name", *rest]
 
 
-def first_match(nodes: DataFrame) -> DataFrame:
+def first_match(nodes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct id: the smallest row by `choice_order`.
 
+    With `columns`, only the id and those columns are returned. The ordering columns after the last of them cannot
+    change their values, so they are not read at all.
+
     Runs as a partial-then-final `min` over a struct of the ordering columns, so
     an id held once costs one shuffle of its row and ids never need a global
     sort. NaN values are kept.
     """
     order = choice_order(nodes)
+    if columns is not None:
+        order = order[:max(order.index(c) for c in columns) + 1]
     best = nodes.groupBy("id").agg(F.min(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_r"))
-    return best.select("id", *[F.col("_r").getField(c).alias(c) for c in order]).select(*nodes.columns)
+    chosen = best.select("id", *[F.col("_r").getField(c).alias(c) for c in order])
+    return chosen.select(*nodes.columns) if columns is None else chosen.select("id", *columns)
 
 
 def node_properties(nodes: DataFrame) -> DataFrame:
@@ -64,8 +70,9 @@ def batch_lookup(graph: Graph, requests: DataFrame) -> DataFrame:
     Output: request_id, node_ref, node_id (parsed or null), found (1/0), then the
     chosen node row's columns (NaN as null), all null for misses.
     """
-    chosen = nan_to_null(first_match(graph.nodes))
     reqs = requests.select("request_id", "node_ref", parse_node_id("node_ref").alias("node_id"))
+    asked = reqs.select(F.col("node_id").alias("id")).distinct()
+    chosen = nan_to_null(first_match(graph.nodes.join(asked, "id", "left_semi")))
     joined = reqs.join(chosen.withColumnRenamed("id", "_nid").withColumn("id", F.col("_nid")),
                        reqs.node_id == F.col("_nid"), "left")
     found = F.when(F.col("_nid").isNotNull(), F.lit(1)).otherwise(F.lit(0))

@@ -121,7 +121,7 @@ def top_degree_nodes(graph: Graph, k: int = 100) -> DataFrame:
     bounded take-ordered step, and only those k rows are numbered.
     """
     degree = edge_ends(graph.edges, "id").groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
-    chosen = first_match(graph.nodes).select("id", "node_type", "display_name")
+    chosen = first_match(graph.nodes, ["node_type", "display_name"])
     ranked = degree.join(chosen, "id").orderBy(F.desc("degree"), F.asc("id")).limit(k)
     w = Window.orderBy(F.desc("degree"), F.asc("id"))
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "id", "node_type", "display_name",

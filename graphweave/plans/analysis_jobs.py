@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweave.functions.ids import parse_node_id
+from graphweave.functions.ids import parse_node_id, parse_node_ref
 from graphweave.graph import DIRECTIONS
 from graphweave.operators import analytics, quality, traversal
 from graphweave.plans.tables import load_graph, load_table
@@ -78,12 +78,54 @@ def neighbors_k_hop(spark: SparkSession, data_dir: str, seed: int = 20000000001,
     return traversal.k_hop(load_graph(spark, data_dir), seed, depth, direction)
 
 
+def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(request_id, seed_id, direction) of the lookup requests with a usable node id and direction."""
+    return (load_table(spark, data_dir, "lookup_requests")
+            .select("request_id", parse_node_id("node_ref").alias("seed_id"), "direction")
+            .where(F.col("seed_id").isNotNull() & F.col("direction").isin(*DIRECTIONS)))
+
+
+def batch_k_hop(spark: SparkSession, data_dir: str, depth: int = 2) -> DataFrame:
+    """For every valid lookup request, the node ids within `depth` steps, each with its least number of steps."""
+    requests = _valid_requests(spark, data_dir)
+    reached = traversal.batch_k_hop(load_graph(spark, data_dir), requests, depth)
+    return requests.join(reached, ["seed_id", "direction"]).select("request_id", "id", "hop")
+
+
+def k_hop_neighborhood(spark: SparkSession, data_dir: str, node_ref: str = "20000000001", depth: int = 2,
+                       direction: str = "both") -> DataFrame:
+    """All nodes within `depth` steps of one node and the edges that lead to them; nothing for an unusable request."""
+    seed, graph = parse_node_ref(node_ref), load_graph(spark, data_dir)
+    if seed is None or direction not in DIRECTIONS:
+        return traversal.k_hop_neighborhood(graph, 0, depth).limit(0)
+    return traversal.k_hop_neighborhood(graph, seed, depth, direction)
+
+
+def shortest_connections(spark: SparkSession, data_dir: str, from_id: int = 20000000011,
+                         to_id: int = 20000000012) -> DataFrame:
+    """Every edge on any shortest path between two nodes, to show how they are connected."""
+    return traversal.shortest_connections(load_graph(spark, data_dir), from_id, to_id)
+
+
+def same_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes grouped by the likeness edges that connect them, so that one party's records can be treated as one."""
+    return analytics.same_party_groups(load_graph(spark, data_dir))
+
+
+def officers_at_entity_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officers registered at the same address as an entity they serve."""
+    return analytics.officers_at_entity_address(load_graph(spark, data_dir))
+
+
+def country_jurisdiction_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries' officers use which jurisdictions, with the numbers of officers and entities."""
+    return analytics.country_jurisdiction_links(load_graph(spark, data_dir))
+
+
 def k_hop_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct node ids of each type within two hops, per valid lookup request."""
     graph = load_graph(spark, data_dir)
-    req = (load_table(spark, data_dir, "lookup_requests")
-           .select("request_id", parse_node_id("node_ref").alias("seed_id"), "direction")
-           .where(F.col("seed_id").isNotNull() & F.col("direction").isin(*DIRECTIONS)))
+    req = _valid_requests(spark, data_dir)
     counts = traversal.two_hop_counts_by_direction(graph, req.select("seed_id", "direction"))
     return req.join(counts, ["seed_id", "direction"]).select("request_id", "node_type", "nodes")
 

@@ -181,7 +181,7 @@ def request_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = load_graph(spark, data_dir)
     req = _requests(spark, data_dir).withColumn("direction", F.lit("both"))
     counts, _ = adj.batch_link_counts(graph, req)
-    chosen = nd.first_match(graph.nodes).select(F.col("id").alias("seed_id"), "node_type", "display_name",
+    chosen = nd.first_match(graph.nodes, ["node_type", "display_name"]).select(F.col("id").alias("seed_id"), "node_type", "display_name",
                                                 F.lit(True).alias("_hit"))
     out = counts.join(chosen, "seed_id", "left")
     found = F.when(F.col("_hit"), 1).otherwise(0)
