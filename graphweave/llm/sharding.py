@@ -82,6 +82,15 @@ def _summed(groups: DataFrame, bits: int, within: Column) -> list[Interval]:
     return sorted(Interval(r[0] * width, r[0] * width + width - 1, r[1], r[2], r[3]) for r in rows)
 
 
+def _inside(intervals: list[Interval]) -> Column:
+    """Whether a text's hash lies in one of the intervals: one set of leading bits for each width, however many there are."""
+    starts: dict[int, list[int]] = {}
+    for i in intervals:
+        shift = (i.high - i.low + 1).bit_length() - 1
+        starts.setdefault(shift, []).append(i.low >> shift)
+    return reduce(lambda x, y: x | y, [F.shiftright("text_hash", k).isin(v) for k, v in starts.items()])
+
+
 def _first_hashes(groups: DataFrame, shards: int) -> list[int]:
     """Where each shard after the first begins, as text hashes in order."""
     bits = FIRST_BITS
@@ -92,17 +101,10 @@ def _first_hashes(groups: DataFrame, shards: int) -> list[int]:
             ends = list(accumulate(i.size for i in intervals))
             cuts = _greedy(ends, [True] * len(ends), shards, worst, False)
             return [intervals[bisect_right(ends, c)].low for c in cuts]
-        runs: list[list[int]] = []
-        for i in open_:
-            if runs and runs[-1][1] == i - 1:
-                runs[-1][1] = i
-            else:
-                runs.append([i, i])
-        bits = min(bits + MORE_BITS, 64)
-        within = [F.col("text_hash").between(intervals[a].low, intervals[b].high) for a, b in runs]
-        again = {i for a, b in runs for i in range(a, b + 1)}
+        within = _inside([intervals[i] for i in open_])
+        bits, again = min(bits + MORE_BITS, 64), set(open_)
         kept = [x for i, x in enumerate(intervals) if i not in again]
-        intervals = sorted(kept + _summed(groups, bits, reduce(lambda x, y: x | y, within)))
+        intervals = sorted(kept + _summed(groups, bits, within))
     return []
 
 

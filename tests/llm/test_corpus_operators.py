@@ -220,3 +220,12 @@ def test_language_model_recalls_passages_of_other_texts(spark):
     assert score[100] > 0.6 * score[101]
     # A text learnt from doesn't recall itself.
     assert score[5] < 0.6 * score[101]
+
+
+def test_many_hash_ranges_select_the_hashes_inside(spark):
+    """Thousands of separate ranges of two widths still make a filter that Spark can plan."""
+    from graphweave.llm.sharding import Interval, _inside
+
+    ranges = [Interval(a, a + 3, 0, 2, 0) for a in range(-40_000, 0, 16)] + [Interval(a, a + 7, 0, 2, 0) for a in range(0, 40_000, 16)]
+    hashes = spark.range(-40_000, 40_000).withColumnRenamed("id", "text_hash")
+    assert hashes.where(_inside(ranges)).count() == 2500 * 4 + 2500 * 8
