@@ -195,6 +195,24 @@ def test_mixing_keeps_the_budget(documents, empty):
     assert mix(describe(empty)).count() == 0
 
 
+def test_every_source_has_its_own_share(spark, documents, monkeypatch):
+    """Thousands of small sources keep their tokens beside a thousand large ones."""
+    sources = spark.range(4000).selectExpr(
+        "id AS doc_id", "concat('s', id) AS source", "'en' AS lang", "'topic0' AS topic", "IF(id < 1000, 1000000L, 100000L) AS tokens")
+    tail = mix(sources).where("doc_id >= 1000").agg(F.min("probability"), F.max("probability")).first()
+    share = 0.7 * 1.3e9 * 10**2.5 / (1000 * 10**3 + 3000 * 10**2.5) / 1e5
+    assert tail == pytest.approx((min(share, 1), min(share, 1)), rel=1e-3)
+
+    described, given = describe(documents).cache(), {"lang": {"en": 1.0, None: 2.0}}
+    monkeypatch.setattr("graphweave.llm.mixing.ROUNDS", 2)
+    monkeypatch.setattr("graphweave.llm.mixing.DRIVER_CELLS", 0)
+    many = [mix(described, targets=t).select("doc_id", "probability").toPandas() for t in (None, given)]
+    monkeypatch.setattr("graphweave.llm.mixing.DRIVER_CELLS", 1000)
+    few = [mix(described, targets=t).select("doc_id", "probability").toPandas() for t in (None, given)]
+    for a, b in zip(few, many):
+        assert np.allclose(a.sort_values("doc_id")["probability"], b.sort_values("doc_id")["probability"])
+
+
 def test_language_model_base_is_exact(documents, texts, empty):
     rows = text_log_probabilities(documents, F.col("doc_id") % 2 == 0).collect()
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in t)), "\n"] for i, t in texts.items()}
