@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.llm.jobs import MIN_QUALITY, default_tokenizer
-from graphweave.llm.languages import UNDETERMINED, language
+from graphweave.llm.languages import in_known_language
 from graphweave.llm.mixing import describe, mix
 from graphweave.llm.near_duplicates import near_duplicates
 from graphweave.llm.packing import pack_documents
@@ -24,8 +24,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, those without any letter."""
-    return docs.where(language(docs.where(~held_out()))["lang"] != UNDETERMINED)
+    """Drop documents without any letter and those in none of the languages that the documents name."""
+    return docs.where(in_known_language(docs.where(~held_out())))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ GRAMS = (3, 5)
 SLOT_BITS = 15
 SLOTS = 1 << SLOT_BITS
 SMOOTHING = 0.5
+# A text is in no known language if n-grams drawn at random explain it better by this factor, as a logarithm. Every byte
+# stands in eight n-grams, which count its evidence as often; a key or a name inside a short sentence must not suffice.
+FOREIGN_EVIDENCE = 10.0 * sum(GRAMS)
 # Digits and ASCII marks say nothing about a language and count as spaces.
 _PLAIN = np.array([LOWER[b] if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], dtype=np.uint32)
 
@@ -106,3 +109,29 @@ def language(training: DataFrame, text: str = "text") -> Column:
     whole = F.col(text).cast("string")
     found = F.arrow_udf(predict, "lang string, score double")(whole)
     return F.when(F.coalesce(whole.rlike(r"\p{L}"), F.lit(False)), found).otherwise(nothing)
+
+
+def in_known_language(training: DataFrame, text: str = "text") -> Column:
+    """Whether the column `text` is written in one of the languages of `training` (text, lang).
+
+    It isn't if evenly drawn n-grams explain it far better than any language does, as with random letters and languages
+    that `training` lacks. Very short texts give too little evidence for that. Texts that are null or have no letter are
+    in no language; where nothing can be learnt, all others pass.
+    """
+    names, logs = train(training)
+    model = training.sparkSession.sparkContext.broadcast(logs + np.float32(np.log(SLOTS)))
+
+    def explained(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0, dtype=bool)]
+        for chunk in text_chunks(texts):
+            gain = np.zeros((chunk.n, len(names)))
+            for slots, bounds in gram_slots(chunk):
+                for k, ratios in enumerate(model.value):
+                    sums = np.concatenate([[0], np.cumsum(ratios[slots], dtype=np.float64)])
+                    gain[:, k] += sums[bounds[1:]] - sums[bounds[:-1]]
+            found.append(gain.max(axis=1) > -FOREIGN_EVIDENCE)
+        return pa.array(np.concatenate(found))
+
+    whole = F.col(text).cast("string")
+    letters = F.coalesce(whole.rlike(r"\p{L}"), F.lit(False))
+    return letters & F.arrow_udf(explained, "boolean")(whole) if names else letters

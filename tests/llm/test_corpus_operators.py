@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from graphweave.llm.fingerprints import document_fingerprints
 from graphweave.llm.jobs import default_tokenizer
 from graphweave.llm.language_model import text_log_probabilities
@@ -186,6 +187,21 @@ def test_classifiers_take_odd_texts(spark, documents, empty):
     assert documents.select(language(empty)["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_language_stage_drops_random_letters_and_unknown_languages(spark, documents):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    known = spark.read.parquet(f"{folder}/documents.parquet").where("lang <> 'fr'").select("doc_id", "text", "lang")
+    french = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'fr'").select(F.col("doc_id") + 10**9, "text", F.lit(None))
+    rng = random.Random(6)
+    gibberish = [(2 * 10**9 + i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)), None) for i in range(50)]
+    docs = known.union(french).union(spark.createDataFrame(gibberish, known.schema))
+    kept = corpus_pipeline.known_language(spark, docs, folder).toPandas()["doc_id"]
+    assert (kept < 10**9).sum() > 0.99 * known.count()
+    assert ((kept >= 10**9) & (kept < 2 * 10**9)).sum() < 0.1 * french.count() and (kept >= 2 * 10**9).sum() == 0
+    # Without any named language, every text with letters stays.
+    unnamed = corpus_pipeline.known_language(spark, documents.withColumn("lang", F.lit(None).cast("string")), folder)
+    assert {r["doc_id"] for r in documents.select("doc_id").subtract(unnamed.select("doc_id")).collect()} == {0, 1, 2, 10}
+
+
 def test_mixing_keeps_the_budget(documents, empty):
     # One text holds most of all words; where it sits, even shares can't use up the budget.
     documents = documents.where("doc_id <> 9")
