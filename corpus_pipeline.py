@@ -29,9 +29,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, also where rows share an id or have none."""
+    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    rows = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    copies = rows.where("NOT kept").select(F.col("doc_id").alias("row_number"))
+    return numbered.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

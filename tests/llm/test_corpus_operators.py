@@ -82,6 +82,13 @@ def test_near_duplicates_match_brute_force(documents, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = made_up_texts(20)[:3]
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (2, b), (3, c), (3, a + " " + c)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").toPandas()["text"]
+    assert sorted(kept) == sorted([a, b, c, a + " " + c])
+
+
 def test_encoder_equals_plain_tokenizer(texts):
     encoder, plain = PieceEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
     plain.encode_special_tokens = True
