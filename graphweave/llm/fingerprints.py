@@ -1,8 +1,9 @@
 """Fingerprints of whole texts from closed syncmers of words.
 
 Every run of three words is a candidate. It is chosen when the smallest of its words' hashes stands at its first or last
-place, which depends on the run alone: the same passage yields the same anchors in every document that holds it. A
-fingerprint keeps the 64 smallest distinct anchor hashes, so two of them estimate how much of their texts is shared.
+place, which depends on the run alone: the same passage yields the same anchors in every document that holds it.
+`document_anchors` gives all of them with their positions, and likeness is that of the full sets. Only the fingerprint as
+text is a digest, of the 64 smallest distinct hashes.
 All expressions are Spark's own.
 """
 
@@ -19,34 +20,45 @@ ORDER_BITS = 13
 _BREAK = r"[\\x20\\x09-\\x0D]+|(?<=[\\u2E80-\\uD7FF])"
 
 
-def anchors(text: str) -> Column:
-    """The SKETCH smallest distinct hashes of the closed syncmers of the column `text`, in order.
+def _placed_anchors(text: str) -> str:
+    """SQL for the closed syncmers of the column `text`, in text order: an array of (position, anchor).
 
-    A text of fewer than three words has one anchor, the hash of the whole.
+    A position is the number of words before the run. A text of fewer than three words has one anchor, the hash of the whole.
     """
     last = RUN_WORDS - 1
     inner = ", ".join(f"get(h, i + {k})" for k in range(1, last))  # the words between the edges
     run = ", ".join(f"get(h, i + {k})" for k in range(RUN_WORDS))
     # The outer transform names the array of word hashes, so that it is computed once.
-    return F.expr(f"""
-        slice(array_sort(array_distinct(
-            transform(array(transform(split({text}, '{_BREAK}'), w -> xxhash64(w))), h ->
-                IF(size(h) < {RUN_WORDS}, array(xxhash64({text})),
-                   filter(transform(slice(h, 1, greatest(size(h) - {last}, 0)), (x, i) ->
-                       IF(least(x, get(h, i + {last})) <= array_min(array({inner})), xxhash64({run}), NULL)), a -> a IS NOT NULL))
-            )[0])), 1, {SKETCH})""")
+    return f"""
+        transform(array(transform(split({text}, '{_BREAK}'), w -> xxhash64(w))), h ->
+            IF(size(h) < {RUN_WORDS}, array(struct(0 AS position, xxhash64({text}) AS anchor)),
+               filter(transform(slice(h, 1, greatest(size(h) - {last}, 0)), (x, i) ->
+                   IF(least(x, get(h, i + {last})) <= array_min(array({inner})),
+                      struct(i AS position, xxhash64({run}) AS anchor), NULL)), a -> a IS NOT NULL))
+        )[0]"""
+
+
+def anchors(text: str) -> Column:
+    """The distinct anchors of the column `text`, in order of their hashes."""
+    return F.expr(f"array_sort(array_distinct(({_placed_anchors(text)}).anchor))")
+
+
+def document_anchors(documents: DataFrame) -> DataFrame:
+    """Every anchor of `documents` (doc_id, text, ...) with its position, one row each: doc_id, position, anchor."""
+    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.select("doc_id", F.expr(f"inline({_placed_anchors('text')})"))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of common anchors of two sketches, 0 to 1; two empty ones are alike."""
+    """Share of common anchors of two sets, 0 to 1; two empty ones are alike."""
     return F.expr(f"""
-        transform(array(slice(array_sort(array_union({a}, {b})), 1, {SKETCH})), u ->
-            IF(size(u) = 0, 1D, size(array_intersect(u, array_intersect({a}, {b}))) / size(u)))[0]""")
+        transform(array(size(array_intersect({a}, {b}))), n ->
+            IF(size({a}) + size({b}) = 0, 1D, n / (size({a}) + size({b}) - n)))[0]""")
 
 
-def fingerprint(sketch: str) -> Column:
-    """A sketch as text: eight hexadecimal digits for each anchor."""
-    return F.expr(f"array_join(transform({sketch}, a -> lpad(hex(shiftrightunsigned(a, 32)), 8, '0')), '')")
+def fingerprint(hashes: str) -> Column:
+    """The SKETCH smallest of a text's anchors as text: eight hexadecimal digits for each."""
+    return F.expr(f"array_join(transform(slice({hashes}, 1, {SKETCH}), a -> lpad(hex(shiftrightunsigned(a, 32)), 8, '0')), '')")
 
 
 def _next_lower(keys: DataFrame, bits: int) -> DataFrame:
@@ -101,14 +113,14 @@ def document_fingerprints(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    pairs = with_next_document(texts.withColumn("sketch", anchors("text")), ["text", "sketch"])
+    pairs = with_next_document(texts, ["text"])
     half = "CAST(floor(char_length(text) / 2) AS INT)"
     edited = pairs.withColumn("edited", F.expr(
         f"concat(substring(text, 1, char_length(text) - {half}), substring(coalesce(next_text, ''), 1, {half}))"))
-    edited = edited.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
-                           F.sha2("edited", 256).alias("edited_sha256"), "sketch", "next_sketch",
-                           anchors("edited").alias("edited_sketch"))
+    edited = edited.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.col("next_text").isNotNull().alias("has_next"),
+                           F.sha2("edited", 256).alias("edited_sha256"), anchors("text").alias("own"),
+                           anchors("next_text").alias("next"), anchors("edited").alias("changed"))
     return edited.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint("sketch").alias("fingerprint"),
-        fingerprint("edited_sketch").alias("edited_fingerprint"), likeness("sketch", "edited_sketch").alias("near_edited"),
-        F.coalesce(likeness("sketch", "next_sketch"), F.lit(0.0)).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"),
+        fingerprint("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
+        F.when(F.col("has_next"), likeness("own", "next")).otherwise(0.0).alias("near_next"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from graphweave.llm.fingerprints import document_fingerprints
+from graphweave.llm.fingerprints import document_anchors, document_fingerprints
 from graphweave.llm.jobs import default_tokenizer
 from graphweave.llm.language_model import text_log_probabilities
 from graphweave.llm.languages import language
@@ -174,6 +174,17 @@ def test_fingerprints_and_edited_texts(documents, texts, empty):
     assert document_fingerprints(empty).count() == 0
 
 
+def test_long_texts_keep_the_anchors_of_a_shared_passage(spark):
+    rng = random.Random(7)
+    a, b, shared = ([f"w{rng.randrange(10**9)}" for _ in range(n)] for n in (1950, 1950, 50))
+    docs = spark.createDataFrame([(1, " ".join(a[:300] + shared + a[300:])), (2, " ".join(b[:900] + shared + b[900:]))], "doc_id long, text string")
+    found = {i: {r["anchor"]: r["position"] for r in document_anchors(docs.where(f"doc_id = {i}")).collect()} for i in (1, 2)}
+    common = found[1].keys() & found[2].keys()
+    assert len(common) > 20 and {found[2][x] - found[1][x] for x in common} == {600}
+    alike = len(common) / len(found[1].keys() | found[2].keys())
+    assert [r["near_next"] for r in document_fingerprints(docs).collect()] == pytest.approx([alike, alike])
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
