@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphweave.llm.bpe import decode_ids, encode_texts
 from graphweave.llm.fingerprints import document_fingerprints
 from graphweave.llm.language_model import text_log_probabilities
 from graphweave.llm.languages import language
@@ -16,6 +17,7 @@ from graphweave.llm.near_duplicates import near_duplicates
 from graphweave.llm.packing import pack_documents
 from graphweave.llm.quality import quality_score
 from graphweave.llm.sharding import assign_shards
+from graphweave.llm.token_alignment import align_tokens, link_support
 from graphweave.llm.toxicity import toxicity_score
 from graphweave.llm.training import held_out
 from graphweave.llm.vector_duplicates import near_duplicate_vectors
@@ -97,3 +99,22 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """How many tokens each document has, with checksums of its token ids and of the text decoded from them."""
+    tokenizer_file = tokenizer_file or default_tokenizer()
+    decoded = decode_ids(encode_texts(_documents(spark, data_dir), tokenizer_file), tokenizer_file)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document, and how usual that is."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(
+        _documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    checksum = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return link_support(stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", checksum, "links"), "aligned")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -114,3 +114,9 @@ def split_words(chunk: Chunk) -> Words:
     starts = np.flatnonzero(opens) if n else np.zeros(0, dtype=np.int64)
     ends = np.flatnonzero(closes) + 1 if n else np.zeros(0, dtype=np.int64)
     return Words(starts, ends, np.searchsorted(chunk.offsets, starts, side="right") - 1)
+
+
+def gather_spans(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The spans `values[start:start + count]` laid end to end."""
+    total = np.concatenate([[0], np.cumsum(counts)])
+    return values[np.arange(total[-1]) + np.repeat(starts - total[:-1], counts)]

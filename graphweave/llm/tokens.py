@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from graphweave.llm.textbytes import Chunk, span_hashes
+from graphweave.llm.textbytes import Chunk, gather_spans, span_hashes
 
 # Pieces that a task remembers before it starts afresh; about 100 MB.
 MAX_KNOWN = 1_500_000
@@ -34,6 +34,7 @@ def piece_starts(chunk: Chunk) -> np.ndarray:
     begins = np.zeros(len(data), dtype=bool)
     feed = data == 0x0A
     begins[:-1] = ((data[:-1] == 0x20) | feed[:-1]) & solid[1:]
+    begins[chunk.offsets[1:][np.diff(chunk.offsets) > 0] - 1] = False  # what follows is another document
     begins[1:] |= feed[:-1] & solid[1:]
     begins[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
     begins[chunk.offsets[:-1][np.diff(chunk.offsets) > 0]] = True
@@ -54,10 +55,18 @@ class PieceEncoder:
         self.counts = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+    def starts(self, chunk: Chunk) -> np.ndarray:
+        """Byte positions where texts may be cut without changing their ids; every non-empty document begins with one."""
+        return piece_starts(chunk)
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces end to end, and how many each piece has."""
         encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, dtype=np.uint32)
-        counts = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(pieces))
+        return ids, np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(pieces))
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        ids, counts = self.encode_pieces(pieces)
         slots = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, ids])
         at = np.searchsorted(self.keys, keys)
@@ -66,7 +75,7 @@ class PieceEncoder:
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): document i's token ids are `ids[bounds[i]:bounds[i + 1]]`."""
-        starts = piece_starts(chunk)
+        starts = self.starts(chunk)
         ends = np.append(starts[1:], len(chunk.data))
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(chunk.n + 1, dtype=np.int64)
@@ -81,8 +90,7 @@ class PieceEncoder:
             at = np.searchsorted(self.keys, keys)
         slots, counts = self.slots[at][which], self.counts[at][which]
         total = np.concatenate([[0], np.cumsum(counts)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(slots - total[:-1], counts)]
-        return ids, total[np.searchsorted(starts, chunk.offsets)]
+        return gather_spans(self.ids, slots, counts), total[np.searchsorted(starts, chunk.offsets)]
 
 
 @lru_cache(maxsize=1)
