@@ -54,8 +54,9 @@ def test_texts_survive_encoding_and_decoding(spark, documents, texts):
     rows = decode_ids(encoded, default_tokenizer()).collect()
     assert {r["doc_id"]: r["text"] for r in rows} == {i: t or "" for i, t in texts.items()}
     assert all(np.frombuffer(r["ids"], np.uint32).tolist() == library.encode(texts[r["doc_id"]] or "").ids for r in rows)
-    cut = spark.createDataFrame([(1, np.array(library.encode("中").ids[:1], np.uint32).tobytes()), (None, None)], "doc_id long, ids binary")
-    assert {(r["doc_id"], r["text"]) for r in decode_ids(cut, default_tokenizer()).collect()} == {(1, "�"), (None, "")}
+    half = library.encode("😀").ids[:1]
+    cut = spark.createDataFrame([(1, np.array(half, np.uint32).tobytes()), (None, None)], "doc_id long, ids binary")
+    assert {(r["doc_id"], r["text"]) for r in decode_ids(cut, default_tokenizer()).collect()} == {(1, library.decode(half)), (None, "")}
     assert encode_texts(documents.limit(0), default_tokenizer()).count() == 0
 
 
