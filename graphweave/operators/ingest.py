@@ -155,7 +155,7 @@ def publish_release(sources: dict[str, DataFrame], relationships: DataFrame, out
     return nodes.join(degrees, "id", "left").fillna(0, ["edges_out", "edges_in"])
 
 
-def _party_name(name: str) -> Column:
+def party_name(name: str) -> Column:
     """A name without differences in case and spacing; null if blank. The final form of sigma counts as the other."""
     spaced = F.trim(F.regexp_replace(name, r"[ \t\r\n]+", " "))
     return F.when(spaced != "", F.translate(F.lower(spaced), "ς", "σ"))
@@ -167,12 +167,12 @@ def release_name_matches(sources: dict[str, DataFrame], nodes: DataFrame) -> Dat
     The nodes are first counted per type and name, so that a common name adds one row to the join and no record is
     compared with more than that.
     """
-    named = nodes.select("node_type", _party_name("display_name").alias("_name"), F.col("id").alias("match_id"))
+    named = nodes.select("node_type", party_name("display_name").alias("_name"), F.col("id").alias("match_id"))
     known = (named.where("_name IS NOT NULL").distinct().groupBy("node_type", "_name")
              .agg(F.count("*").alias("matches"), F.min("match_id").alias("match_id")))
     known = known.select(F.concat_ws(":", "node_type", "_name").alias("_party"), "matches", "match_id")
     records = union_node_sources(sources, tag=False)
-    name = _party_name("display_name")
+    name = party_name("display_name")
     records = records.withColumn("_party", F.when(name.isNotNull(), F.concat_ws(":", "node_type", name)))
     # Records without a name match nothing; an empty key, which no node has, is spread like any other common one.
     records = records.fillna("", ["_party"])

@@ -52,6 +52,17 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | Non
     return b.join(s, [key, "_salt"], how).drop("_salt")
 
 
+# A table of at most this many rows, counted beforehand, is broadcast to a join.
+BROADCAST_ROWS = 1_000_000
+
+
+def sized_join(big: DataFrame, small: DataFrame, small_rows: int, key: str, hot: DataFrame, spread: list[Column | str]) -> DataFrame:
+    """Inner join on `key`: `small` is broadcast if its number of rows allows, and otherwise shuffled as in `salted_join`."""
+    if small_rows <= BROADCAST_ROWS:
+        return big.join(F.broadcast(small), key)
+    return salted_join(big, small, key, hot, spread)
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: Column, rank_col: str = "position",
                     buckets: int = SALT_BUCKETS) -> DataFrame:
     """Keep each group's rows ranked 1..k (k may differ per group) and number them.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphweave.functions.ids import parse_node_id, parse_node_ref
 from graphweave.graph import DIRECTIONS
-from graphweave.operators import analytics, quality, traversal
+from graphweave.operators import analytics, density, importance, loops, misspellings, overlaps, quality, traversal
 from graphweave.plans.tables import load_graph, load_table
 
 
@@ -122,6 +122,42 @@ def country_jurisdiction_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.country_jurisdiction_links(load_graph(spark, data_dir))
 
 
+def node_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node scored by how much of the graph's links lead to it, for ranking search hits and leads."""
+    return importance.node_importance(load_graph(spark, data_dir))
+
+
+def shared_officer_pairs_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k pairs of entities that have the most officers in common."""
+    return overlaps.shared_officer_pairs(load_graph(spark, data_dir), k)
+
+
+def fellow_officers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each officer of an entity, how many others served there at the same time."""
+    return overlaps.fellow_officers(load_graph(spark, data_dir))
+
+
+def misspelt_name_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every display_name criterion of the stored searches, also for names spelt slightly differently."""
+    criteria = load_table(spark, data_dir, "search_criteria").where(F.col("column_name") == "display_name")
+    return misspellings.misspelt_name_hits(load_graph(spark, data_dir), criteria)
+
+
+def closed_link_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes grouped by closed loops of directed links, such as companies that lead back to themselves."""
+    return loops.closed_loops(load_graph(spark, data_dir))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep every node lies in a densely linked circle."""
+    return density.core_numbers(load_graph(spark, data_dir))
+
+
+def node_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many triangles of links every node is part of, to see whose contacts know each other."""
+    return density.node_triangles(load_graph(spark, data_dir))
+
+
 def k_hop_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct node ids of each type within two hops, per valid lookup request."""
     graph = load_graph(spark, data_dir)
