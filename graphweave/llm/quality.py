@@ -112,6 +112,10 @@ def train(sample: list[tuple[int, np.ndarray]]) -> AttentionModel:
     bags = [x.reshape(-1, FEATURES) for _, x in sample]
     model = AttentionModel(np.concatenate(bags or [np.zeros((1, FEATURES))]))
     y = np.array([label for label, _ in sample], dtype=float)
+    if y.min(initial=1) == y.max(initial=0) or not len(y):  # nothing tells the classes apart
+        share = (y.sum() + 1) / (len(y) + 2)
+        model.weights |= {"c": np.zeros(HIDDEN), "b": np.log([share / (1 - share)])}
+        return model
     rng, moments, step = np.random.default_rng(6), {k: (0.0, 0.0) for k in model.weights}, 0
     for epoch in range(EPOCHS):
         order = rng.permutation(len(bags))
@@ -130,8 +134,8 @@ def quality_score(documents: DataFrame, labels: DataFrame, text: str = "text") -
     """The score of the column `text`, from 0 for junk to 1 for good texts.
 
     Learns from the texts of `documents` (doc_id, text) and `labels` (doc_id, quality), outside the held-out fold. Null,
-    empty and wordless texts are one passage of zeros and score alike. Without labels the model is untrained and scores
-    mean nothing.
+    empty and wordless texts are one passage of zeros and score alike. With labels of one class only, all texts get its
+    share, and 0.5 without any.
     """
     model = documents.sparkSession.sparkContext.broadcast(
         train(labelled_sample(documents, labels, "quality", _by_document, np.float32)))

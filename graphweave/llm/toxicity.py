@@ -1,16 +1,19 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-The models speak of word beginnings, so that one insult's many endings count as one expression. Each class, toxic and
-ordinary, has discounted counts of its own; the mass that discounting frees is spread by the shared backoff
-distribution, whose counts are the distinct words that an expression follows in either class. An expression that a
-class has rarely or never seen thus gets a fair probability in both.
+Each class, toxic and ordinary, has a model of its own that predicts every word from the one before it. Counts are
+discounted, and what that frees goes to a simpler distribution: from pairs of words to single words, from there to word
+beginnings, which count by how many different words of the class begin so, and at last to the beginnings of both classes
+together. A rare ending of a word with many toxic forms thus counts as toxic, while one toxic word says little about
+others that begin like it.
 
 Insults are few words inside long ordinary texts. The two log-likelihoods are therefore compared at several lengths,
-always per word: over the whole text and over its one, two and three most telling words.
+always per word: over the whole text and over its one, two and three most telling words, with and without the word before.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,10 +22,10 @@ from pyspark.sql import functions as F
 from graphweave.llm.textbytes import LOWER, Chunk, span_hashes, split_words, text_chunks
 from graphweave.llm.training import fit_logistic, labelled_sample, sigmoid
 
-STEM_BYTES = 4
-SLOTS = 1 << 20
+BEGINNING = 4  # characters
 DISCOUNT = 0.75
 TOP = 3
+FEATURES = 2 * (1 + TOP)
 FOLDS = 5
 
 # Everything but ASCII letters and digits and the bytes of other scripts separates words here.
@@ -30,46 +33,118 @@ _WORD_BYTE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
 def expressions(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """(slot of each word's beginning, index of its document), in text order."""
+    """(hashes of each word and of its beginning, index of its document), in text order."""
     data = np.where(_WORD_BYTE[chunk.data], LOWER[chunk.data], 0x20).astype(np.uint8)
     words = split_words(Chunk(chunk.first, data, chunk.offsets))
-    stems = span_hashes(data, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES))
-    return (stems & np.uint64(SLOTS - 1)).astype(np.int32), words.doc
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    at = np.minimum(np.searchsorted(characters, words.starts) + BEGINNING, len(characters) - 1)
+    begun = np.minimum(words.ends, characters[at])
+    spans = [span_hashes(data, words.starts, ends) >> np.uint64(32) for ends in (words.ends, begun)]
+    return np.column_stack(spans).astype(np.uint32), words.doc
 
 
 def _by_document(chunk: Chunk) -> list[np.ndarray]:
-    slots, doc = expressions(chunk)
-    return np.split(slots, np.searchsorted(doc, np.arange(1, chunk.n)))
-
-
-def log_ratios(sample: list[tuple[int, np.ndarray]]) -> np.ndarray:
-    """For each slot, the log of its probability in toxic text over that in ordinary text."""
-    # Distinct pairs of an expression and the one before it, over both classes.
-    pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *(s[:-1].astype(np.int64) * SLOTS + s[1:] for _, s in sample)]))
-    shared = np.bincount(pairs % SLOTS, minlength=SLOTS) + 0.5
-    shared /= shared.sum()
-    logs = []
-    for label in (0, 1):
-        count = np.bincount(np.concatenate([s for y, s in sample if y == label] or [np.zeros(0, np.int32)]), minlength=SLOTS)
-        total = max(count.sum(), 1)
-        freed = 1 - np.maximum(count - DISCOUNT, 0).sum() / total
-        logs.append(np.log(np.maximum(count - DISCOUNT, 0) / total + freed * shared))
-    return (logs[1] - logs[0]).astype(np.float32)
-
-
-def evidence(slots: np.ndarray, doc: np.ndarray, n: int, ratios: np.ndarray) -> np.ndarray:
-    """Mean log ratio per word of each of `n` documents: over all words, then over its top one, two and three."""
-    value = ratios[slots]
+    words, doc = expressions(chunk)
+    return np.split(words, np.searchsorted(doc, np.arange(1, chunk.n)))
+
+
+@dataclass
+class Table:
+    """Values of sorted keys, and what other keys get."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    other: float = 0.0
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), self.other)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], self.other)
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two 32-bit hashes as one number."""
+    return first.astype(np.uint64) << np.uint64(32) | second
+
+
+def _count(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """All distinct numbers, sorted, and how often each occurs in the first and in the second part."""
+    found = [np.unique(np.concatenate([np.zeros(0, np.uint64), *part]), return_counts=True) for part in parts]
+    keys, counts = np.union1d(found[0][0], found[1][0]), []
+    for own, n in found:
+        counts.append(np.zeros(len(keys), dtype=np.int64))
+        counts[-1][np.searchsorted(keys, own)] = n
+    return keys, counts
+
+
+def _discounted(counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Probabilities from discounted counts, and the share that the discounts free."""
+    found = np.maximum(counts - DISCOUNT, 0) / max(counts.sum(), 1)
+    return found, 1 - found.sum()
+
+
+class ClassModels:
+    """Probabilities of words in toxic text against ordinary text, learnt from (label, expressions) of texts."""
+
+    def __init__(self, sample: list[tuple[int, np.ndarray]]):
+        texts = [[x.reshape(-1, 2) for y, x in sample if y == label] for label in (0, 1)]
+        words, counts = _count([[_joined(x[:, 0], x[:, 1]) for x in part] for part in texts])
+        vocabulary = (words >> np.uint64(32)).astype(np.uint32)
+        beginnings, stem = np.unique(words.astype(np.uint32), return_inverse=True)
+        # A beginning counts by the different words that begin so, in a class and in both.
+        kinds = np.bincount(stem, minlength=len(beginnings))
+        shared = (kinds + 0.5) / (kinds.sum() + 0.5 * (len(kinds) + 1))
+        unseen = 0.5 / (kinds.sum() + 0.5 * (len(kinds) + 1))
+        word, rare, other = [], [], []
+        for n in counts:
+            own, freed = _discounted(np.bincount(stem, weights=n > 0, minlength=len(beginnings)))
+            begins = own + freed * shared
+            own, left = _discounted(n)
+            word.append(own + left * begins[stem] / (kinds[stem] + 1))
+            rare.append(left * begins)
+            other.append(left * freed * unseen)
+        self.words = Table(vocabulary, np.log(word[1] / word[0]).astype(np.float32), np.nan)
+        self.beginnings = Table(beginnings, np.log(rare[1] / rare[0]).astype(np.float32), float(np.log(other[1] / other[0])))
+
+        # Pairs that occur once in all say nothing yet; a word's followers share what the discounts of its pairs free.
+        pairs, in_class = _count([[_joined(x[:-1, 0], x[1:, 0]) for x in part] for part in texts])
+        often = in_class[0] + in_class[1] > 1
+        pairs = pairs[often]
+        before = np.searchsorted(vocabulary, (pairs >> np.uint64(32)).astype(np.uint32))
+        after = np.searchsorted(vocabulary, pairs.astype(np.uint32))
+        found, free = [], []
+        for n, total, single in zip(in_class, counts, word):
+            own = np.maximum(n[often] - DISCOUNT, 0) / np.maximum(total[before], 1)
+            free.append(1 - np.bincount(before, weights=own, minlength=len(vocabulary)))
+            found.append(own + free[-1][before] * single[after])
+        self.pairs = Table(pairs, np.log(found[1] / found[0]).astype(np.float32), np.nan)
+        self.followers = Table(vocabulary, np.log(free[1] / free[0]).astype(np.float32))
+
+    def log_ratios(self, words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the log of its toxic over its ordinary probability: by itself, and after the word before it."""
+        alone = self.words[words[:, 0]]
+        new = np.flatnonzero(np.isnan(alone))
+        alone[new] = self.beginnings[words[new, 1]]
+        after = alone.copy()
+        inner = np.flatnonzero(doc[1:] == doc[:-1]) + 1
+        pair = self.pairs[_joined(words[inner - 1, 0], words[inner, 0])]
+        after[inner] = np.where(np.isnan(pair), alone[inner] + self.followers[words[inner - 1, 0]], pair)
+        return alone, after
+
+
+def evidence(words: np.ndarray, doc: np.ndarray, n: int, models: ClassModels) -> np.ndarray:
+    """Mean log ratios per word of each of `n` documents: over all words, then over its top one, two and three."""
     counts = np.bincount(doc, minlength=n)
-    out = np.zeros((n, 1 + TOP))
-    out[:, 0] = np.bincount(doc, weights=value, minlength=n) / np.maximum(counts, 1)
-    value = value[np.lexsort((-value, doc))]
-    first = np.cumsum(counts) - counts
-    total = np.zeros(n)
-    for k in range(TOP):
-        there = counts > k
-        total[there] += value[first[there] + k]
-        out[:, k + 1] = total / (k + 1)
+    first, out = np.cumsum(counts) - counts, np.zeros((n, FEATURES))
+    for part, value in enumerate(models.log_ratios(words, doc)):
+        column = part * (1 + TOP)
+        out[:, column] = np.bincount(doc, weights=value, minlength=n) / np.maximum(counts, 1)
+        value, total = value[np.lexsort((-value, doc))], np.zeros(n)
+        for k in range(TOP):
+            there = counts > k
+            total[there] += value[first[there] + k]
+            out[:, column + k + 1] = total / (k + 1)
     return out
 
 
@@ -80,20 +155,22 @@ def toxicity_score(documents: DataFrame, labels: DataFrame, text: str = "text")
     empty and wordless texts get the score of a text without evidence. Without usable labels, or with labels of one
     class only, scores follow that class's share.
     """
-    sample = labelled_sample(documents, labels, "toxic", _by_document, np.int32)
+    sample = labelled_sample(documents, labels, "toxic", _by_document, np.uint32)
     # Weights are fitted on evidence from other texts' counts: in a text's own counts its rare words stand out.
-    seen, y = [np.zeros((0, 1 + TOP))], []
+    seen, y = [np.zeros((0, FEATURES))], []
     for fold in range(FOLDS):
-        ratios = log_ratios([s for i, s in enumerate(sample) if i % FOLDS != fold])
-        seen += [evidence(s, np.zeros(len(s), dtype=np.int64), 1, ratios) for _, s in sample[fold::FOLDS]]
-        y += [label for label, _ in sample[fold::FOLDS]]
-    weights = fit_logistic(np.concatenate(seen), np.array(y, dtype=float))
-    ratios = log_ratios(sample)
-    model = documents.sparkSession.sparkContext.broadcast((ratios, weights))
+        models = ClassModels([s for i, s in enumerate(sample) if i % FOLDS != fold])
+        part = [(label, words.reshape(-1, 2)) for label, words in sample[fold::FOLDS]]
+        if part:
+            doc = np.repeat(np.arange(len(part)), [len(words) for _, words in part])
+            seen.append(evidence(np.concatenate([words for _, words in part]), doc, len(part), models))
+            y += [label for label, _ in part]
+    weights = fit_logistic(np.concatenate(seen), np.array(y, dtype=float), penalty=1.0)
+    model = documents.sparkSession.sparkContext.broadcast((ClassModels(sample), weights))
 
     def score(texts: pa.Array) -> pa.Array:
-        ratios, weights = model.value
-        found = [evidence(*expressions(chunk), chunk.n, ratios) for chunk in text_chunks(texts)]
-        return pa.array(sigmoid(np.concatenate([np.zeros((0, 1 + TOP)), *found]) @ weights[:-1] + weights[-1]))
+        models, weights = model.value
+        found = [evidence(*expressions(chunk), chunk.n, models) for chunk in text_chunks(texts)]
+        return pa.array(sigmoid(np.concatenate([np.zeros((0, FEATURES)), *found]) @ weights[:-1] + weights[-1]))
 
     return F.arrow_udf(score, "double")(F.col(text).cast("string"))

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from graphweave.llm.quality import quality_score
 from graphweave.llm.sharding import Interval, _capacity, assign_shards
 from graphweave.llm.textbytes import text_chunks
 from graphweave.llm.tokens import PieceEncoder
-from graphweave.llm.toxicity import toxicity_score
+from graphweave.llm.toxicity import ClassModels, expressions, toxicity_score
 from graphweave.llm.vector_duplicates import linked, near_duplicate_vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, row long"
@@ -89,6 +90,24 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept) == sorted([a, b, c, a + " " + c])
 
 
+def test_stages_take_rows_for_themselves(spark, tmp_path):
+    """Shared and missing ids and a column named like the stages' own one change nothing; `run` packs what is left."""
+    texts, rng = made_up_texts(60)[:60], random.Random(3)
+    rows = [(rng.choice([None, 1, 2]), t, rng.choice(["en", None]), "small" if i % 5 else "large", 77) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + [(3, None, None, None, 77)], "doc_id long, text string, lang string, source string, ROW_NUMBER int")
+    drawn = corpus_pipeline.balanced_sources(spark, docs, "")
+    chosen = mix(describe(docs.coalesce(1).withColumn("doc_id", F.monotonically_increasing_id())))
+    assert drawn.columns == docs.columns and {r["ROW_NUMBER"] for r in drawn.collect()} == {77}
+    assert 0.4 * 61 < drawn.count() < 61 and 0.4 * 61 < chosen.where("drawn").count() < 61
+    assert corpus_pipeline.one_of_each(spark, docs, "").count() == 61
+    assert corpus_pipeline.balanced_sources(spark, docs.limit(0), "").count() == 0
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert 0 < packed.where("start = 0").count() <= 61
+
+
 def test_encoder_equals_plain_tokenizer(texts):
     encoder, plain = PieceEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
     plain.encode_special_tokens = True
@@ -196,6 +215,56 @@ def test_classifiers_on_held_out_documents(spark):
     assert found["q"].mean() > 0.95 and found["t"].mean() > 0.95 and found["l"].mean() > 0.97
 
 
+def labelled(spark, texts):
+    """Documents with these texts, of which those with an odd number are labelled toxic."""
+    return (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+            spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id long, toxic int"))
+
+
+def test_toxicity_reads_whole_words_and_their_order(spark):
+    rng, words = random.Random(1), [a + b for a in "bcdfgklm" for b in ("ora", "ine", "ust", "elo")]
+    ordinary = [" ".join(rng.choices(words, k=60)) for _ in range(1000)]
+    documents, labels = labelled(spark, [t + " worthless" * (i % 2) for i, t in enumerate(ordinary)])
+    score = toxicity_score(documents, labels)
+    asked = spark.createDataFrame([(0, ordinary[0] + " worthy"), (1, ordinary[0] + " worthless")], "doc_id long, text string")
+    assert [round(r[0]) for r in asked.orderBy("doc_id").select(score).collect()] == [0, 1]
+
+    phrases = [f"{t[:150]} {'green apple' if i % 2 else 'apple green'} {t[150:]}" for i, t in enumerate(ordinary)]
+    documents, labels = labelled(spark, phrases)
+    right = (toxicity_score(documents, labels) >= 0.5).cast("int") == F.col("doc_id") % 2
+    assert documents.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).agg(F.avg(right.cast("int"))).first()[0] > 0.97
+
+
+def test_word_probabilities_equal_plain_kneser_ney():
+    texts = [(0, "aaaab aaaac bbbb aaaab bbbb"), (1, "aaaab cccc dddd cccc dddd aaaad"), (0, "bbbb dddd"), (1, "cccc dddd")]
+    chunk = next(text_chunks(pa.array([t for _, t in texts])))
+    hashed, doc = expressions(chunk)
+    alone, after = ClassModels([(y, hashed[doc == i]) for i, (y, _) in enumerate(texts)]).log_ratios(hashed, doc)
+    kinds = {w[:4]: {v for _, t in texts for v in t.split() if v[:4] == w[:4]} for _, t in texts for w in t.split()}
+    everything = sum(map(len, kinds.values()))
+    used = Counter(p for _, t in texts for p in itertools.pairwise(t.split()))
+
+    def probabilities(label, before, word):
+        own = [t.split() for y, t in texts if y == label]
+        count, pairs = Counter(sum(own, [])), Counter(p for t in own for p in itertools.pairwise(t))
+        forms = Counter(w[:4] for w in count)
+        free = 1 - sum(max(n - 0.75, 0) for n in forms.values()) / forms.total()
+        begins = max(forms[word[:4]] - 0.75, 0) / forms.total() + free * (len(kinds[word[:4]]) + 0.5) / (everything + 0.5 * (len(kinds) + 1))
+        free = 1 - sum(max(n - 0.75, 0) for n in count.values()) / count.total()
+        single = max(count[word] - 0.75, 0) / count.total() + free * begins / (len(kinds[word[:4]]) + 1)
+        if before is None:
+            return single, single
+        followers = {p: max(n - 0.75, 0) / count[before] for p, n in pairs.items() if p[0] == before and used[p] > 1}
+        return single, followers.get((before, word), 0) + (1 - sum(followers.values())) * single
+
+    want = []
+    for _, text in texts:
+        for before, word in itertools.pairwise([None, *text.split()]):
+            toxic, clean = (probabilities(label, before, word) for label in (1, 0))
+            want.append([np.log(t / c) for t, c in zip(toxic, clean)])
+    assert np.allclose(np.column_stack([alone, after]), want, atol=1e-5)
+
+
 def test_classifiers_take_odd_texts(spark, documents, empty):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(40)] + [(50, None, None)], "doc_id long, quality int, toxic int")
     rows = documents.select("doc_id", quality_score(documents, labels).alias("q"), toxicity_score(documents, labels).alias("t"),
