@@ -28,18 +28,31 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(in_known_language(docs.where(~held_out())))
 
 
+def numbered(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """The documents, stored with a number for each row, and the name of its column, which no other column has."""
+    name = "row_number"
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), label), name
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, also where rows share an id or have none."""
-    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    rows = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
-    copies = rows.where("NOT kept").select(F.col("doc_id").alias("row_number"))
-    return numbered.join(copies, "row_number", "left_anti").select(docs.columns)
+    rows, number = numbered(docs, "numbered-documents")
+    found = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+    copies = found.where("NOT kept").select(F.col("doc_id").alias(number))
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics have evened-out shares of the tokens."""
-    left = mix(stored(describe(docs), "described")).where("NOT drawn AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(left.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Draw documents so that sources, languages and topics have evened-out shares of the tokens.
+
+    Each row is drawn for itself, also where rows share an id or have none. Rows without words are drawn like others.
+    """
+    rows, number = numbered(docs, "documents-to-mix")
+    described = describe(rows.select(F.col(number).alias("doc_id"), "text", "source", "lang"))
+    left = mix(stored(described, "described")).where("NOT drawn").select(F.col("doc_id").alias(number))
+    return rows.join(left, number, "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
