@@ -1,11 +1,11 @@
 """Sources and sinks: the Parquet graph, raw release records, JSON output."""
 
 from graphweave.sources.graph_io import (TableNotFoundError, describe_schema, open_graph, table_counts, type_name,
-                                         write_graph, write_sorted_by_id)
+                                         read_written_graph, write_graph, write_sorted_by_id)
 from graphweave.sources.json_export import export_json, to_json_text
 from graphweave.sources.records import SOURCE_SCHEMAS, read_records
 
 __all__ = [
     "SOURCE_SCHEMAS", "TableNotFoundError", "describe_schema", "export_json", "open_graph", "read_records",
-    "table_counts", "to_json_text", "type_name", "write_graph", "write_sorted_by_id",
+    "read_written_graph", "table_counts", "to_json_text", "type_name", "write_graph", "write_sorted_by_id",
 ]

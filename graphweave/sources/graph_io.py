@@ -107,10 +107,31 @@ def write_sorted_by_id(df: DataFrame, path: str) -> None:
     df.repartitionByRange("id").sortWithinPartitions("id").write.parquet(path)
 
 
+def _newest_copy(spark: SparkSession, out_dir: str) -> int:
+    """The number of the copy that was written last to a folder, 0 if there is none."""
+    try:
+        return spark.read.schema("copy int").parquet(f"{out_dir}/copies").agg(F.max("copy")).first()[0] or 0
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
+def read_written_graph(spark: SparkSession, out_dir: str) -> Graph:
+    """The graph that `write_graph` last wrote to a folder."""
+    copy = f"{out_dir}/copy-{_newest_copy(spark, out_dir)}"
+    return Graph(spark.read.parquet(f"{copy}/nodes"), spark.read.parquet(f"{copy}/edges"))
+
+
 def write_graph(spark: SparkSession, graph: Graph, out_dir: str) -> DataFrame:
-    """Write nodes to `out_dir/nodes` and edges to `out_dir/edges`, all columns
-    unchanged, then report the row counts read back from the written copy."""
-    nodes_path, edges_path = f"{out_dir}/nodes", f"{out_dir}/edges"
-    write_sorted_by_id(graph.nodes, nodes_path)
-    write_sorted_by_id(graph.edges, edges_path)
-    return table_counts(Graph(spark.read.parquet(nodes_path), spark.read.parquet(edges_path)))
+    """Write all nodes and edges, columns unchanged, and report the row counts read back from the written copy.
+
+    A copy is a folder of its own (`copy-1/nodes`, `copy-1/edges`, ...). Once it is complete, its number is added to the
+    table `copies`, and `read_written_graph` opens the newest one. A second write so replaces the first at once, without
+    disturbing those who still read it; earlier copies stay until their owner deletes them.
+    """
+    number = _newest_copy(spark, out_dir) + 1
+    write_sorted_by_id(graph.nodes, f"{out_dir}/copy-{number}/nodes")
+    write_sorted_by_id(graph.edges, f"{out_dir}/copy-{number}/edges")
+    spark.createDataFrame([(number,)], "copy int").coalesce(1).write.mode("append").parquet(f"{out_dir}/copies")
+    return table_counts(read_written_graph(spark, out_dir))

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from graphweave.functions.ids import parse_node_ref
 from graphweave.functions.patterns import exact_match
+from graphweave.graph import Graph
+from graphweave.operators.search import batch_search
 from graphweave.plans import stream_jobs
 from graphweave.sources import read_records
 from graphweave.sources.records import ADDRESS_SCHEMA
@@ -43,3 +45,24 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     for job in (stream_jobs.stream_ingest_relationships, stream_jobs.stream_typed_degree):
         from_file, from_folder = job(spark, source).count(), job(spark, str(tmp_path)).count()
         assert from_folder == from_file > 0
+
+
+def test_streams_leave_tables_with_similar_names_alone(spark, tmp_path):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/relationship_rows.parquet")
+    for name in ("relationship_rows", "relationship_rows_old"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert stream_jobs.stream_ingest_relationships(spark, str(tmp_path)).count() == rows.count()
+
+
+def test_a_later_criterion_overrides_a_null(spark):
+    """Where a request names a column twice, only the later value counts, whether it or the earlier one is null."""
+    nodes = spark.createDataFrame([(1, "ann", "officer"), (2, "bob", "officer")], "id bigint, display_name string, node_type string")
+    edges = spark.createDataFrame([], "id bigint, source_id bigint, target_id bigint, edge_type string")
+    requests = spark.createDataFrame([(i, "nodes", False, None, None) for i in (1, 2, 3)],
+                                     "request_id bigint, target_table string, fuzzy boolean, page_limit int, page_offset int")
+    criteria = spark.createDataFrame(
+        [(1, 1, "display_name", None), (1, 2, "display_name", "bob"), (2, 1, "display_name", "bob"), (2, 2, "display_name", None),
+         (3, 1, "node_type", "officer"), (3, 2, "display_name", None), (3, 3, "display_name", "ann")],
+        "request_id bigint, criterion_no int, column_name string, value string")
+    found = batch_search(Graph(nodes, edges), requests, criteria)[0].collect()
+    assert sorted((r["request_id"], r["row_id"]) for r in found) == [(1, 2), (3, 1)]

@@ -7,9 +7,9 @@ import tempfile
 
 import pytest
 from conftest import data_dir
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from graphweave.graph import Graph
 from graphweave.operators import ingest, search
 from graphweave.operators.adjacency import node_neighborhood
 from graphweave.plans import graph_jobs, release_jobs
@@ -73,13 +73,15 @@ def test_write_graph_round_trip(spark):
     out = fresh_dir() + "/copy"
     counts = {r["table_name"]: r["row_count"] for r in graph_io.write_graph(spark, g, out).collect()}
     assert counts == {"nodes": g.nodes.count(), "edges": g.edges.count()}
-    back = spark.read.parquet(out + "/nodes")
+    back = graph_io.read_written_graph(spark, out).nodes
     assert back.exceptAll(g.nodes).count() == 0 and g.nodes.exceptAll(back).count() == 0
     assert back.where(F.isnan("risk_score")).count() == g.nodes.where(F.isnan("risk_score")).count()
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):  # an earlier copy is never deleted
-        graph_io.write_graph(spark, g, out)
-    assert spark.read.parquet(out + "/nodes").count() == g.nodes.count()
-    assert spark.read.parquet(out + "/edges").count() == g.edges.count()
+
+    # A second write replaces the first, which those who have it open can still read.
+    few = Graph(g.nodes.limit(7), g.edges.limit(3))
+    counts = {r["table_name"]: r["row_count"] for r in graph_io.write_graph(spark, few, out).collect()}
+    assert counts == {"nodes": 7, "edges": 3} and graph_io.read_written_graph(spark, out).edges.count() == 3
+    assert back.count() == g.nodes.count()
 
 
 def test_build_graph_reads_back_normalized_tables(spark):
