@@ -90,8 +90,9 @@ class ClassModels:
     def __init__(self, sample: list[tuple[int, np.ndarray]]):
         texts = [[x.reshape(-1, 2) for y, x in sample if y == label] for label in (0, 1)]
         words, counts = _count([[_joined(x[:, 0], x[:, 1]) for x in part] for part in texts])
-        vocabulary = (words >> np.uint64(32)).astype(np.uint32)
-        beginnings, stem = np.unique(words.astype(np.uint32), return_inverse=True)
+        vocabulary, first = np.unique((words >> np.uint64(32)).astype(np.uint32), return_index=True)
+        beginnings, stem = np.unique(words[first].astype(np.uint32), return_inverse=True)
+        counts = [np.add.reduceat(n, first) if len(n) else n for n in counts]  # a few words share their hash
         # A beginning counts by the different words that begin so, in a class and in both.
         kinds = np.bincount(stem, minlength=len(beginnings))
         shared = (kinds + 0.5) / (kinds.sum() + 0.5 * (len(kinds) + 1))
