@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,8 +27,8 @@ from graphweave.llm.tokens import PieceEncoder
 
 # The usual split of byte-level BPE: English clitics, letters, digits, other marks, white space.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Pairs of tokens whose fit a process remembers; about 30 MB.
-KNOWN_PAIRS = 1 << 18
+# Pairs of tokens whose fit a process remembers; about 25 MB.
+KNOWN_PAIRS = 1 << 17
 
 
 def byte_characters() -> dict[str, int]:
@@ -56,15 +56,23 @@ class TokenBytes:
         return gather_spans(self.data, self.offsets[ids], self.sizes(ids))
 
 
-class Vocabulary:
-    """Tokens and merges of a byte-level BPE file."""
+def read_tokens(content: dict) -> tuple[dict[int, bytes], dict[str, int]]:
+    """The bytes of the ordinary tokens of a byte-level BPE file, and the ids of its special tokens."""
+    byte_of = byte_characters()
+    tokens = {i: bytes(byte_of[c] for c in token) for token, i in content["model"]["vocab"].items()}
+    return tokens, {t["content"]: t["id"] for t in content["added_tokens"] if t["special"]}
 
-    def __init__(self, tokenizer_file: str):
-        with open(tokenizer_file, encoding="utf-8") as f:
-            content = json.load(f)
-        bytes_of, ids = byte_characters(), content["model"]["vocab"]
-        self.tokens = {i: bytes(bytes_of[c] for c in token) for token, i in ids.items()}
-        self.special = {t["content"]: t["id"] for t in content["added_tokens"] if t["special"]}
+
+def read_file(tokenizer_file: str) -> dict:
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return json.load(f)
+
+
+class Merges:
+    """The merges of a byte-level BPE file, and which tokens may stand next to each other."""
+
+    def __init__(self, content: dict):
+        ids = content["model"]["vocab"]
         self.ranks, self.parts, self.edges = {}, {}, ({}, {})
         for rank, merge in enumerate(content["model"]["merges"]):
             a, b = merge if isinstance(merge, list) else merge.split(" ")
@@ -102,13 +110,15 @@ class Vocabulary:
 class BacktrackingEncoder(PieceEncoder):
     """Token ids of whole texts; special tokens' strings in a text become their ids."""
 
+    max_known = 400_000  # leaves room for the automaton
+
     def __init__(self, tokenizer_file: str):
-        vocabulary = Vocabulary(tokenizer_file)
-        self.special = vocabulary.special
-        self.fits = lru_cache(maxsize=KNOWN_PAIRS)(vocabulary.fits)
-        self.size = {i: len(raw) for i, raw in vocabulary.tokens.items()}
+        content = read_file(tokenizer_file)
+        tokens, self.special = read_tokens(content)
+        self.fits = lru_cache(maxsize=KNOWN_PAIRS)(Merges(content).fits)
+        self.size = {i: len(raw) for i, raw in tokens.items()}
         self.matches = ahocorasick.Automaton()
-        known = {raw: i for i, raw in vocabulary.tokens.items()}
+        known = {raw: i for i, raw in tokens.items()}
         self.shorter = {}  # the longest other token that begins each token, or None
         for raw, i in known.items():
             self.matches.add_word(raw[::-1].decode("latin-1"), i)
@@ -169,8 +179,31 @@ def backtracking_encoder(tokenizer_file: str) -> BacktrackingEncoder:
 @lru_cache(maxsize=1)
 def token_bytes(tokenizer_file: str) -> TokenBytes:
     """The bytes of every token of a byte-level BPE file, special tokens included."""
-    vocabulary = Vocabulary(tokenizer_file)
-    return TokenBytes(vocabulary.tokens | {i: text.encode() for text, i in vocabulary.special.items()})
+    tokens, special = read_tokens(read_file(tokenizer_file))
+    return TokenBytes(tokens | {i: text.encode() for text, i in special.items()})
+
+
+def encode_batches(batches: Iterable[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, text) as batches of (doc_id, ids)."""
+    encoder = backtracking_encoder(tokenizer_file)
+    for batch in batches:
+        for chunk in text_chunks(batch.column(1)):
+            ids, bounds = encoder.encode(chunk)
+            rows = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.record_batch({"doc_id": batch.column(0).slice(chunk.first, chunk.n), "ids": pa.array(rows, pa.binary())})
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, ids) with the text of the ids as a third column."""
+    table = token_bytes(tokenizer_file)
+    for batch in batches:
+        texts = [table.join(np.frombuffer(ids.as_py() or b"", dtype=np.uint32)).tobytes().decode(errors="replace")
+                 for ids in batch.column(1)]
+        yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1), "text": pa.array(texts, pa.string())})
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -180,17 +213,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     texts have no ids. Repeated rows and null doc_ids stay, other columns are ignored. `tokenizer_file` is a byte-level
     BPE file that every executor can read.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = backtracking_encoder(tokenizer_file)
-        for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
-                ids, bounds = encoder.encode(chunk)
-                rows = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.record_batch({"doc_id": batch.column(0).slice(chunk.first, chunk.n), "ids": pa.array(rows, pa.binary())})
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return _texts(documents).mapInArrow(lambda batches: encode_batches(batches, tokenizer_file), "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -198,12 +221,12 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Bytes that are no UTF-8, as where ids were cut inside a character, become U+FFFD. Null ids count as none.
     """
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: decode_batches(batches, tokenizer_file), "doc_id long, ids binary, text string")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(tokenizer_file)
-        for batch in batches:
-            texts = [table.join(np.frombuffer(ids.as_py() or b"", dtype=np.uint32)).tobytes().decode(errors="replace")
-                     for ids in batch.column(1)]
-            yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1), "text": pa.array(texts, pa.string())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
+def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """What `decode_ids` gives for the rows of `encode_texts`, in one pass: (doc_id, ids, text restored from the ids)."""
+    return _texts(documents).mapInArrow(
+        lambda batches: decode_batches(encode_batches(batches, tokenizer_file), tokenizer_file),
+        "doc_id long, ids binary, text string")

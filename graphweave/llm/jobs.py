@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweave.llm.bpe import decode_ids, encode_texts
+from graphweave.llm.bpe import encode_and_decode
 from graphweave.llm.fingerprints import document_fingerprints
 from graphweave.llm.language_model import text_log_probabilities
 from graphweave.llm.languages import language
@@ -103,9 +103,7 @@ def default_tokenizer() -> str:
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """How many tokens each document has, with checksums of its token ids and of the text decoded from them."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    decoded = decode_ids(encode_texts(_documents(spark, data_dir), tokenizer_file), tokenizer_file)
-    return decoded.select(
+    return encode_and_decode(_documents(spark, data_dir), tokenizer_file or default_tokenizer()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -42,7 +42,9 @@ def piece_starts(chunk: Chunk) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes chunks of texts; keeps the ids of pieces it has seen, up to MAX_KNOWN of them."""
+    """Encodes chunks of texts; keeps the ids of pieces it has seen, up to `max_known` of them."""
+
+    max_known = MAX_KNOWN
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -80,7 +82,7 @@ class PieceEncoder:
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(chunk.n + 1, dtype=np.int64)
         keys, first, which = np.unique(span_hashes(chunk.data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > MAX_KNOWN:
+        if len(self.keys) > self.max_known:
             self._forget()
         at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
         new = np.flatnonzero(self.keys[at] != keys) if len(self.keys) else np.arange(len(keys))
