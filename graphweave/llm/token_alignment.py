@@ -8,7 +8,7 @@ searched at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from graphweave.llm.bpe import TokenBytes, token_bytes
-from graphweave.llm.textbytes import IS_SPACE, text_chunks
-from graphweave.llm.tokens import PieceEncoder, piece_encoder
+from graphweave.llm.textbytes import Chunk, text_chunks
+from graphweave.llm.tokens import PieceEncoder
+
+# Pieces of text that each of the two encoders remembers, and bytes of text handled at once; both bound memory.
+MAX_KNOWN = 400_000
+CHUNK_BYTES = 1 << 18
+# Rows whose links are counted or looked up at once.
+LINK_ROWS = 500
 
 
 class SentencePieceEncoder(PieceEncoder):
@@ -32,7 +38,7 @@ class SentencePieceEncoder(PieceEncoder):
         self.processor = SentencePieceProcessor(model_file=model_file)
         self._forget()
 
-    def starts(self, chunk) -> np.ndarray:
+    def starts(self, chunk: Chunk) -> np.ndarray:
         space = chunk.data == 0x20
         begins = space.copy()
         begins[1:] &= ~space[:-1]
@@ -54,9 +60,14 @@ class SentencePieceEncoder(PieceEncoder):
 
 
 @lru_cache(maxsize=1)
-def sentence_encoder(model_file: str) -> tuple[SentencePieceEncoder, TokenBytes]:
-    encoder = SentencePieceEncoder(model_file)
-    return encoder, encoder.token_bytes()
+def encoders(byte_bpe_file: str, sentencepiece_file: str) -> list[tuple[PieceEncoder, TokenBytes]]:
+    """Both encoders with their tokens' bytes, shared by all tasks of one Python process."""
+    pairs = [(PieceEncoder(byte_bpe_file), token_bytes(byte_bpe_file))]
+    other = SentencePieceEncoder(sentencepiece_file)
+    pairs.append((other, other.token_bytes()))
+    for encoder, _ in pairs:
+        encoder.max_known = MAX_KNOWN
+    return pairs
 
 
 def common_ends(a: np.ndarray, b: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -123,6 +134,45 @@ def _group_texts(a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cut
     return [raw[i:j].decode() for i, j in zip([0, *ends[:-1]], ends)]
 
 
+def align_batches(batches: Iterable[pa.RecordBatch], byte_bpe_file: str, sentencepiece_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, space and text) as batches of the columns that `align_tokens` returns."""
+    for batch in batches:
+        for chunk in text_chunks(batch.column(1), CHUNK_BYTES):
+            sides = []
+            restored = np.diff(chunk.offsets) > 1
+            for encoder, table in encoders(byte_bpe_file, sentencepiece_file):
+                ids, bounds = encoder.encode(chunk)
+                ends = np.concatenate([[0], np.cumsum(table.sizes(ids))])
+                joined, ends_of = table.join(ids), ends[bounds]
+                if not np.array_equal(joined, chunk.data):
+                    restored &= [np.array_equal(joined[i:j], chunk.data[k:m]) for i, j, k, m in zip(
+                        ends_of[:-1], ends_of[1:], chunk.offsets[:-1], chunk.offsets[1:])]
+                sides.append((ids, bounds, table))
+            counts, kept, all_ends = [], [], []
+            for ids, bounds, table in sides:
+                n = np.diff(bounds)
+                ids = ids[np.repeat(restored, n)]
+                counts.append(n * restored)
+                kept.append(ids)
+                all_ends.append(np.concatenate([[0], np.cumsum(table.sizes(ids))]))
+            groups, links = [""] * chunk.n, [b""] * chunk.n
+            n_groups = np.zeros(chunk.n, dtype=np.int64)
+            if restored.any():
+                last = np.cumsum(counts[0][restored]) - 1
+                cuts = common_ends(*all_ends, np.concatenate([[0], last + 1]))[1:]
+                a_cuts, b_cuts = cuts - 1, np.searchsorted(all_ends[1], all_ends[0][cuts]) - 1
+                last_groups = np.searchsorted(a_cuts, last)
+                n_groups[restored] = np.diff(last_groups, prepend=-1)
+                pairs = np.column_stack([kept[0][a_cuts], kept[1][b_cuts]])
+                texts = _group_texts(*kept, a_cuts, b_cuts, last_groups)
+                for i, text, first, end in zip(np.flatnonzero(restored), texts, [0, *last_groups[:-1] + 1], last_groups + 1):
+                    groups[i], links[i] = text, pairs[first:end].tobytes()
+            yield pa.record_batch({
+                "doc_id": batch.column(0).slice(chunk.first, chunk.n), "n_a": pa.array(counts[0]),
+                "n_b": pa.array(counts[1]), "n_groups": pa.array(n_groups), "groups": pa.array(groups, pa.string()),
+                "links": pa.array(links, pa.binary())})
+
+
 def align_tokens(documents: DataFrame, byte_bpe_file: str, sentencepiece_file: str) -> DataFrame:
     """The tokens of two tokenizers over each text, cut into the smallest groups that cover the same bytes.
 
@@ -132,48 +182,17 @@ def align_tokens(documents: DataFrame, byte_bpe_file: str, sentencepiece_file: s
     not restored exactly by the tokens of both sides have no tokens. Repeated rows stay, other columns are ignored. Every
     executor must be able to read both files.
     """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.concat(F.lit(" "), F.col("text").cast("string")))
+    return texts.mapInArrow(
+        lambda batches: align_batches(batches, byte_bpe_file, sentencepiece_file),
+        "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_encoder, a_bytes = piece_encoder(byte_bpe_file), token_bytes(byte_bpe_file)
-        b_encoder, b_bytes = sentence_encoder(sentencepiece_file)
-        for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
-                sides = []
-                restored = np.diff(chunk.offsets) > 1
-                for encoder, table in ((a_encoder, a_bytes), (b_encoder, b_bytes)):
-                    ids, bounds = encoder.encode(chunk)
-                    ends = np.concatenate([[0], np.cumsum(table.sizes(ids))])
-                    joined, ends_of = table.join(ids), ends[bounds]
-                    if not np.array_equal(joined, chunk.data):
-                        restored &= [np.array_equal(joined[i:j], chunk.data[k:m]) for i, j, k, m in zip(
-                            ends_of[:-1], ends_of[1:], chunk.offsets[:-1], chunk.offsets[1:])]
-                    sides.append((ids, bounds, table))
-                counts, kept, all_ends = [], [], []
-                for ids, bounds, table in sides:
-                    n = np.diff(bounds)
-                    ids = ids[np.repeat(restored, n)]
-                    counts.append(n * restored)
-                    kept.append(ids)
-                    all_ends.append(np.concatenate([[0], np.cumsum(table.sizes(ids))]))
-                groups, links = [""] * chunk.n, [b""] * chunk.n
-                n_groups = np.zeros(chunk.n, dtype=np.int64)
-                if restored.any():
-                    last = np.cumsum(counts[0][restored]) - 1
-                    cuts = common_ends(*all_ends, np.concatenate([[0], last + 1]))[1:]
-                    a_cuts, b_cuts = cuts - 1, np.searchsorted(all_ends[1], all_ends[0][cuts]) - 1
-                    last_groups = np.searchsorted(a_cuts, last)
-                    n_groups[restored] = np.diff(last_groups, prepend=-1)
-                    pairs = np.column_stack([kept[0][a_cuts], kept[1][b_cuts]])
-                    texts = _group_texts(*kept, a_cuts, b_cuts, last_groups)
-                    for i, text, first, end in zip(np.flatnonzero(restored), texts, [0, *last_groups[:-1] + 1], last_groups + 1):
-                        groups[i], links[i] = text, pairs[first:end].tobytes()
-                yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(chunk.first, chunk.n), "n_a": pa.array(counts[0]),
-                    "n_b": pa.array(counts[1]), "n_groups": pa.array(n_groups), "groups": pa.array(groups, pa.string()),
-                    "links": pa.array(links, pa.binary())})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.concat(F.lit(" "), F.col("text").cast("string")))
-    return texts.mapInArrow(align, "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of LINK_ROWS, whose links take little memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, LINK_ROWS):
+            yield batch.slice(first, LINK_ROWS)
 
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +205,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """(a_id, b_id, n): how often each pair of ids is linked in all rows that `align_tokens` gave."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             pairs, n = np.unique(_links(batch)[0], return_counts=True)
             ids = pairs.view(np.uint32).reshape(-1, 2).astype(np.int64)
             yield pa.record_batch({"a_id": ids[:, 0], "b_id": ids[:, 1], "n": pa.array(n, pa.int64())})
@@ -212,7 +231,7 @@ def link_support(aligned: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        for batch in batches:
+        for batch in _parts(batches):
             links, bounds = _links(batch)
             at = np.searchsorted(known, links)
             sums = [np.concatenate([[0], np.cumsum(x[at])])[bounds] for x in (n, best)]
