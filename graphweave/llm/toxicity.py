@@ -68,14 +68,24 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.uint64) << np.uint64(32) | second
 
 
-def _count(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """All distinct numbers, sorted, and how often each occurs in the first and in the second part."""
-    found = [np.unique(np.concatenate([np.zeros(0, np.uint64), *part]), return_counts=True) for part in parts]
-    keys, counts = np.union1d(found[0][0], found[1][0]), []
-    for own, n in found:
-        counts.append(np.zeros(len(keys), dtype=np.int64))
-        counts[-1][np.searchsorted(keys, own)] = n
-    return keys, counts
+def _count(parts: list[list[np.ndarray]], least: int = 1) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct numbers that occur at least so often, sorted, with their counts in the first and in the second part.
+
+    Numbers are counted by their first bits in turn, so that rare ones, which are most, never take room together.
+    """
+    parts = [np.concatenate([np.zeros(0, np.uint64), *part]) for part in parts]
+    kept, counts = [], ([], [])
+    for top in range(16):
+        found = [np.unique(x[x >> np.uint64(60) == top], return_counts=True) for x in parts]
+        keys = np.union1d(found[0][0], found[1][0])
+        both = np.zeros((2, len(keys)), dtype=np.int32)
+        for n, (own, times) in zip(both, found):
+            n[np.searchsorted(keys, own)] = times
+        often = both.sum(axis=0) >= least
+        kept.append(keys[often])
+        for into, n in zip(counts, both):
+            into.append(n[often])
+    return np.concatenate(kept), [np.concatenate(n) for n in counts]
 
 
 def _discounted(counts: np.ndarray) -> tuple[np.ndarray, float]:
@@ -109,14 +119,12 @@ class ClassModels:
         self.beginnings = Table(beginnings, np.log(rare[1] / rare[0]).astype(np.float32), float(np.log(other[1] / other[0])))
 
         # Pairs that occur once in all say nothing yet; a word's followers share what the discounts of its pairs free.
-        pairs, in_class = _count([[_joined(x[:-1, 0], x[1:, 0]) for x in part] for part in texts])
-        often = in_class[0] + in_class[1] > 1
-        pairs = pairs[often]
+        pairs, in_class = _count([[_joined(x[:-1, 0], x[1:, 0]) for x in part] for part in texts], least=2)
         before = np.searchsorted(vocabulary, (pairs >> np.uint64(32)).astype(np.uint32))
         after = np.searchsorted(vocabulary, pairs.astype(np.uint32))
         found, free = [], []
         for n, total, single in zip(in_class, counts, word):
-            own = np.maximum(n[often] - DISCOUNT, 0) / np.maximum(total[before], 1)
+            own = np.maximum(n - DISCOUNT, 0) / np.maximum(total[before], 1)
             free.append(1 - np.bincount(before, weights=own, minlength=len(vocabulary)))
             found.append(own + free[-1][before] * single[after])
         self.pairs = Table(pairs, np.log(found[1] / found[0]).astype(np.float32), np.nan)
