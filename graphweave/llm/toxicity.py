@@ -12,6 +12,7 @@ always per word: over the whole text and over its one, two and three most tellin
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,7 +69,17 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.uint64) << np.uint64(32) | second
 
 
-def _count(parts: list[list[np.ndarray]], least: int = 1) -> tuple[np.ndarray, list[np.ndarray]]:
+def _form(words: np.ndarray) -> np.ndarray:
+    """Each word with its beginning."""
+    return _joined(words[:, 0], words[:, 1])
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Each word but the first with the one before it."""
+    return _joined(words[:-1, 0], words[1:, 0])
+
+
+def _count(parts: list[Iterable[np.ndarray]], least: int = 1) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct numbers that occur at least so often, sorted, with their counts in the first and in the second part.
 
     Numbers are counted by their first bits in turn, so that rare ones, which are most, never take room together.
@@ -99,7 +110,7 @@ class ClassModels:
 
     def __init__(self, sample: list[tuple[int, np.ndarray]]):
         texts = [[x.reshape(-1, 2) for y, x in sample if y == label] for label in (0, 1)]
-        words, counts = _count([[_joined(x[:, 0], x[:, 1]) for x in part] for part in texts])
+        words, counts = _count([map(_form, part) for part in texts])
         vocabulary, first = np.unique((words >> np.uint64(32)).astype(np.uint32), return_index=True)
         beginnings, stem = np.unique(words[first].astype(np.uint32), return_inverse=True)
         counts = [np.add.reduceat(n, first) if len(n) else n for n in counts]  # a few words share their hash
@@ -119,7 +130,7 @@ class ClassModels:
         self.beginnings = Table(beginnings, np.log(rare[1] / rare[0]).astype(np.float32), float(np.log(other[1] / other[0])))
 
         # Pairs that occur once in all say nothing yet; a word's followers share what the discounts of its pairs free.
-        pairs, in_class = _count([[_joined(x[:-1, 0], x[1:, 0]) for x in part] for part in texts], least=2)
+        pairs, in_class = _count([map(_pairs, part) for part in texts], least=2)
         before = np.searchsorted(vocabulary, (pairs >> np.uint64(32)).astype(np.uint32))
         after = np.searchsorted(vocabulary, pairs.astype(np.uint32))
         found, free = [], []
@@ -157,6 +168,16 @@ def evidence(words: np.ndarray, doc: np.ndarray, n: int, models: ClassModels) ->
     return out
 
 
+def _unseen_evidence(sample: list[tuple[int, np.ndarray]], fold: int) -> tuple[np.ndarray, np.ndarray]:
+    """(evidence, label) of the texts of one fold by models learnt from all others."""
+    part = [(label, words.reshape(-1, 2)) for label, words in sample[fold::FOLDS]]
+    if not part:
+        return np.zeros((0, FEATURES)), np.zeros(0)
+    models = ClassModels([s for i, s in enumerate(sample) if i % FOLDS != fold])
+    doc = np.repeat(np.arange(len(part)), [len(words) for _, words in part])
+    return evidence(np.concatenate([words for _, words in part]), doc, len(part), models), np.array([float(y) for y, _ in part])
+
+
 def toxicity_score(documents: DataFrame, labels: DataFrame, text: str = "text") -> Column:
     """The score of the column `text`, near 1 for toxic texts and near 0 for others.
 
@@ -166,15 +187,8 @@ def toxicity_score(documents: DataFrame, labels: DataFrame, text: str = "text")
     """
     sample = labelled_sample(documents, labels, "toxic", _by_document, np.uint32)
     # Weights are fitted on evidence from other texts' counts: in a text's own counts its rare words stand out.
-    seen, y = [np.zeros((0, FEATURES))], []
-    for fold in range(FOLDS):
-        models = ClassModels([s for i, s in enumerate(sample) if i % FOLDS != fold])
-        part = [(label, words.reshape(-1, 2)) for label, words in sample[fold::FOLDS]]
-        if part:
-            doc = np.repeat(np.arange(len(part)), [len(words) for _, words in part])
-            seen.append(evidence(np.concatenate([words for _, words in part]), doc, len(part), models))
-            y += [label for label, _ in part]
-    weights = fit_logistic(np.concatenate(seen), np.array(y, dtype=float), penalty=1.0)
+    seen, y = zip(*(_unseen_evidence(sample, fold) for fold in range(FOLDS)))
+    weights = fit_logistic(np.concatenate(seen), np.concatenate(y), penalty=1.0)
     model = documents.sparkSession.sparkContext.broadcast((ClassModels(sample), weights))
 
     def score(texts: pa.Array) -> pa.Array:
