@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from graphweave.llm import vector_duplicates
 from graphweave.llm.fingerprints import document_anchors, document_fingerprints
 from graphweave.llm.jobs import default_tokenizer
 from graphweave.llm.language_model import text_log_probabilities
@@ -181,6 +182,45 @@ def test_vectors_match_brute_force(spark):
     assert all((got[1000 + i]["n_links"], got[1000 + i]["kept"]) == (0, True) for i in range(len(odd)))
 
 
+def test_no_link_is_lost_between_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "TILE", 700)
+    rng = np.random.default_rng(5)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    def at_cosine(x, cosine):
+        """A vector at the given cosine to each of `x`."""
+        side = rng.normal(size=x.shape)
+        side = unit(side - (side * x).sum(axis=1, keepdims=True) * x)
+        return cosine * x + np.sqrt(1 - cosine**2) * side
+
+    base, centre = unit(rng.normal(size=(1500, 24))), unit(rng.normal(size=24))
+    chain = [centre]  # each next vector is linked to the one before it only
+    for _ in range(40):
+        chain.append(at_cosine(chain[-1][None], 0.951)[0])
+    family = np.concatenate([unit(centre + rng.normal(scale=s, size=(2500, 24))) for s in (0.02, 0.05)])
+    x = np.concatenate([base, at_cosine(base, 0.9501), at_cosine(base, 0.9499), family, chain])
+    x = x[rng.permutation(len(x))]
+    near = x @ x.T >= 0.95
+    np.fill_diagonal(near, False)
+    least = np.arange(len(x))
+    while True:
+        lower = np.array([min(least[i], least[row].min(initial=len(x))) for i, row in enumerate(near)])
+        if (lower == least).all():
+            break
+        least = lower
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = near_duplicate_vectors(rows).toPandas().sort_values("vec_id")
+    assert near.sum() > 5_000_000
+    assert (got["n_links"].to_numpy() == near.sum(axis=1)).all()
+    assert (got["component_id"].to_numpy() == least).all()
+
+
+def test_vectors_of_an_empty_table(spark):
+    assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
 def test_fingerprints_and_edited_texts(documents, texts, empty):
     rows = {r["doc_id"]: r for r in document_fingerprints(documents).collect()}
     order = sorted(texts, reverse=True)
