@@ -15,38 +15,43 @@ from pyspark.sql import functions as F
 RUN_WORDS = 3
 SKETCH = 64
 # Documents whose ids agree in all but the last bits are put in order by one task.
-ORDER_BITS = 13
-# White space, or the place after a character of a script that is written without spaces.
-_BREAK = r"[\\x20\\x09-\\x0D]+|(?<=[\\u2E80-\\uD7FF])"
+ORDER_BITS = 10
+_SPACES = r"[\\x20\\x09-\\x0D]+"
+# Scripts written without spaces between words: Thai, Lao, Tibetan, Burmese; Khmer; Chinese, Japanese and their neighbours.
+_UNSPACED = r"[\\u0E00-\\u109F\\u1780-\\u17FF\\u2E80-\\uD7FF]"
 
 
-def _placed_anchors(text: str) -> str:
-    """SQL for the closed syncmers of the column `text`, in text order: an array of (position, anchor).
+def _anchors(text: str, chosen: str) -> str:
+    """SQL for an array with `chosen` for each closed syncmer of the column `text` and null for each other run of words.
 
-    A position is the number of words before the run. A text of fewer than three words has one anchor, the hash of the whole.
+    `chosen` may name the number i of words before the run, and its hash {run}. A text of fewer than three words has one
+    anchor, the hash of the whole. Each character of a script without spaces is a word.
     """
     last = RUN_WORDS - 1
-    inner = ", ".join(f"get(h, i + {k})" for k in range(1, last))  # the words between the edges
-    run = ", ".join(f"get(h, i + {k})" for k in range(RUN_WORDS))
-    # The outer transform names the array of word hashes, so that it is computed once.
+    inner = [f"get(h, i + {k})" for k in range(1, last)]  # the words between the edges
+    least = inner[0] if len(inner) == 1 else f"least({', '.join(inner)})"
+    run = ", ".join(["x", *inner, f"get(h, i + {last})"])
+    # Most texts need no look at each character. The outer transform names the array of word hashes, so that it is computed once.
     return f"""
-        transform(array(transform(split({text}, '{_BREAK}'), w -> xxhash64(w))), h ->
-            IF(size(h) < {RUN_WORDS}, array(struct(0 AS position, xxhash64({text}) AS anchor)),
-               filter(transform(slice(h, 1, greatest(size(h) - {last}, 0)), (x, i) ->
-                   IF(least(x, get(h, i + {last})) <= array_min(array({inner})),
-                      struct(i AS position, xxhash64({run}) AS anchor), NULL)), a -> a IS NOT NULL))
+        transform(array(transform(
+            IF({text} RLIKE '{_UNSPACED}', split({text}, '{_SPACES}|(?<={_UNSPACED})'), split({text}, '{_SPACES}')),
+            w -> xxhash64(w))), h ->
+            IF(size(h) < {RUN_WORDS}, transform(array(xxhash64({text})), (x, i) -> {chosen.format(run="x")}),
+               transform(slice(h, 1, greatest(size(h) - {last}, 0)), (x, i) ->
+                   IF(x <= {least} OR get(h, i + {last}) <= {least}, {chosen.format(run=f"xxhash64({run})")}, NULL)))
         )[0]"""
 
 
 def anchors(text: str) -> Column:
     """The distinct anchors of the column `text`, in order of their hashes."""
-    return F.expr(f"array_sort(array_distinct(({_placed_anchors(text)}).anchor))")
+    return F.expr(f"sort_array(array_compact(array_distinct({_anchors(text, '{run}')})))")
 
 
 def document_anchors(documents: DataFrame) -> DataFrame:
     """Every anchor of `documents` (doc_id, text, ...) with its position, one row each: doc_id, position, anchor."""
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.select("doc_id", F.expr(f"inline({_placed_anchors('text')})"))
+    return texts.select("doc_id", F.expr(
+        f"inline(array_compact({_anchors('text', 'struct(i AS position, {run} AS anchor)')}))"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -92,12 +97,15 @@ def with_next_document(documents: DataFrame, columns: list[str]) -> DataFrame:
     guests = _next_lower(blocks.select("key"), ORDER_BITS).join(
         blocks.select(F.col("key").alias("follower"), "top"), "follower").select(
         F.col("top").alias("doc_id"), F.col("key").alias("visits"))
-    placed = documents.join(guests, "doc_id", "left").select(
+    places = documents.join(guests, "doc_id", "left").select(
         *documents.columns,
         F.explode(F.expr(f"""filter(array(struct(shiftright(doc_id, {ORDER_BITS}) AS block, false AS guest),
                                           struct(visits AS block, true AS guest)),
                                     p -> NOT p.guest OR p.block IS NOT NULL)""")).alias("place"))
-    order = Window.partitionBy("place.block").orderBy("place.guest", F.desc("doc_id"))
+    # What follows is much work for few bytes: with a given number, partitions aren't merged for being small.
+    placed = places.withColumn("range", F.col("place.block")).repartition(
+        int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "range")
+    order = Window.partitionBy("range").orderBy("place.guest", F.desc("doc_id"))
     ahead = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
     return placed.select(*documents.columns, "place", *ahead).where("NOT place.guest").drop("place")
 

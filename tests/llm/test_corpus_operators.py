@@ -10,6 +10,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -233,6 +235,39 @@ def test_fingerprints_and_edited_texts(documents, texts, empty):
     assert document_fingerprints(empty).count() == 0
 
 
+def plain_anchors(text):
+    """The closed syncmers of a text as {position: anchor}, by a walk over its words."""
+    def hashed(values, seed=42):
+        for value in values:
+            seed = xxhash.xxh64_intdigest(value, seed=seed)
+        return seed - (1 << 64) if seed >> 63 else seed
+
+    unspaced = "\u0e00-\u109f\u1780-\u17ff\u2e80-\ud7ff"
+    words = regex.split(f"(?V1)[\x20\x09-\x0d]+|(?<=[{unspaced}])", text)
+    h = [hashed([w.encode()]) for w in words]
+    if len(h) < 3:
+        return {0: hashed([text.encode()])}
+    return {i: hashed([x.to_bytes(8, "little", signed=True) for x in h[i : i + 3]])
+            for i in range(len(h) - 2) if min(h[i], h[i + 2]) <= h[i + 1]}
+
+
+def test_anchors_and_likeness_equal_a_plain_walk(spark):
+    rng = random.Random(2)
+    thai = "".join(rng.choices([chr(c) for c in range(0x0E01, 0x0E2F)], k=300))  # made up, not real Thai
+    texts = ["", "one", "a b", "a b c", " a  b\nc d ", thai, "x " + thai[:40] + " y z", "文字" * 9 + " 字𠀀𠀁 end", *made_up_texts(20)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: {} for i in range(len(texts))}
+    for r in document_anchors(documents).collect():
+        found[r["doc_id"]][r["position"]] = r["anchor"]
+    assert found == {i: plain_anchors(t) for i, t in enumerate(texts)}
+    near = {r["doc_id"]: r["near_edited"] for r in document_fingerprints(documents).collect()}
+    for i, text in enumerate(texts):
+        half = len(text) // 2
+        a, b = (set(plain_anchors(t).values()) for t in (text, text[: len(text) - half] + texts[i - 1][:half]))
+        assert near[i] == pytest.approx(len(a & b) / len(a | b))
+    assert near[5] > 0.3
+
+
 def test_long_texts_keep_the_anchors_of_a_shared_passage(spark):
     rng = random.Random(7)
     a, b, shared = ([f"w{rng.randrange(10**9)}" for _ in range(n)] for n in (1950, 1950, 50))
