@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphweave.operators.skew import BROADCAST_ROWS
+from graphweave.session import stored
+
 RUN_WORDS = 3
 SKETCH = 64
 # Documents whose ids agree in all but the last bits are put in order by one task.
@@ -97,6 +100,9 @@ def with_next_document(documents: DataFrame, columns: list[str]) -> DataFrame:
     guests = _next_lower(blocks.select("key"), ORDER_BITS).join(
         blocks.select(F.col("key").alias("follower"), "top"), "follower").select(
         F.col("top").alias("doc_id"), F.col("key").alias("visits"))
+    guests = stored(guests, "first-of-ranges")
+    if guests.count() <= BROADCAST_ROWS:  # otherwise all texts are shuffled once more
+        guests = F.broadcast(guests)
     places = documents.join(guests, "doc_id", "left").select(
         *documents.columns,
         F.explode(F.expr(f"""filter(array(struct(shiftright(doc_id, {ORDER_BITS}) AS block, false AS guest),
