@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphweave.functions.ids import parse_node_id, parse_node_ref
 from graphweave.graph import DIRECTIONS
-from graphweave.operators import analytics, density, importance, loops, misspellings, overlaps, quality, traversal
+from graphweave.operators import analytics, density, importance, loops, misspellings, overlaps, quality, reach, traversal
 from graphweave.plans.tables import load_graph, load_table
 
 
@@ -158,6 +158,11 @@ def node_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.node_triangles(load_graph(spark, data_dir))
 
 
+def node_reach(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
+    """About how many others lie within a few hops of every node."""
+    return reach.node_reach(load_graph(spark, data_dir), depth)
+
+
 def k_hop_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct node ids of each type within two hops, per valid lookup request."""
     graph = load_graph(spark, data_dir)

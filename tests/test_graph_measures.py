@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from graphweave.graph import Graph
-from graphweave.operators import density, importance, loops, misspellings, overlaps, skew
+from graphweave.operators import density, importance, loops, misspellings, overlaps, reach, skew
 
 NODE = "id bigint, display_name string, node_type string"
 EDGE = "id bigint, source_id bigint, target_id bigint, edge_type string, start_date string, end_date string"
@@ -99,8 +99,36 @@ def test_closed_loops(graph, ends, turned):
     assert as_dict(loops.closed_loops(graph)) == {i: (min(g), len(g)) for i, g in groups.items()}
 
 
+def within(near, start, depth):
+    """Number of other ids at most `depth` steps from `start`."""
+    seen = front = {start}
+    for _ in range(depth):
+        front = set().union(*(near[i] for i in front)) - seen
+        seen = seen | front
+    return len(seen) - 1
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_small_reach_is_exact(graph, ends, monkeypatch, depth):
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 10)
+    near = linked(ends)
+    assert as_dict(reach.node_reach(graph, depth)) == {i: within(near, i, depth) for i in near}
+
+
+def test_large_reach_is_estimated(spark):
+    rng = random.Random(3)
+    n, near = 6000, {}
+    ends = [(rng.randrange(n), rng.randrange(n)) for _ in range(5 * n)] + [(0, i) for i in range(1, n, 20)]
+    for a, b in ends:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    got = as_dict(reach.node_reach(make_graph(spark, [(i, None, None) for i in range(n)], ends)))
+    off = sorted(abs(got[i] / exact - 1) for i in range(0, n, 10) if (exact := within(near, i, 3)))
+    assert off[int(0.95 * len(off))] <= 0.05 and off[-1] <= 0.1
+
+
 def test_empty_graph(nothing):
-    for measure in (importance.node_importance, density.node_triangles, density.core_numbers, loops.closed_loops,
+    for measure in (importance.node_importance, density.node_triangles, density.core_numbers, loops.closed_loops, reach.node_reach,
                     overlaps.shared_officer_pairs, overlaps.fellow_officers):
         assert measure(nothing).count() == 0
 
