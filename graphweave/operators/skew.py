@@ -40,12 +40,13 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | Non
     `spread` columns (deterministic, so a recomputed task routes rows the same
     way); `small` rows of hot keys are copied once per salt. Other rows keep
     salt 0. `how` may be 'inner' or 'left' (left keeps unmatched `big` rows).
+    Rows of `big` without a key match nothing, so they are spread like hot ones.
     """
     if hot is None:
         return big.join(small, key, how)
     flags = F.broadcast(hot.select(F.col("key").alias(key), F.lit(True).alias("_hot")))
     b = big.join(flags, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
     s = small.join(flags, key, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
     ).drop("_hot")

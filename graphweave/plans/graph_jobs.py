@@ -14,6 +14,7 @@ from graphweave.functions import values as vals
 from graphweave.graph import DIRECTIONS
 from graphweave.operators import adjacency as adj
 from graphweave.operators import nodes as nd
+from graphweave.operators.skew import salted_join
 from graphweave.plans.tables import load_graph, load_table
 from graphweave.sources import graph_io
 
@@ -159,8 +160,8 @@ def batch_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     req = _requests(spark, data_dir).where(F.col("seed_id").isNotNull() & F.col("direction").isin(*DIRECTIONS))
     seeds = req.select("seed_id").distinct()
     rows = adj.neighbors(graph, "both", seeds=seeds, split_hubs=True).withColumnRenamed("direction", "dir")
-    wanted = req.select("request_id", "seed_id", F.explode(adj.dir_expansion()).alias("dir"))
-    out = wanted.join(rows, ["seed_id", "dir"])
+    wanted = req.select("request_id", "seed_id", F.explode(adj.dir_expansion()).alias("asked"))
+    out = salted_join(rows, wanted, "seed_id", adj.degree_hot_keys(graph.edges), spread=["edge_id"]).where("dir = asked")
     return out.select("request_id", "seed_id", F.col("dir").alias("direction"), "edge_id", "edge_type", "source_id",
                       "target_id", "neighbor_id", "neighbor_type", "neighbor_name")
 

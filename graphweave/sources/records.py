@@ -49,7 +49,8 @@ SOURCE_SCHEMAS = {
 }
 
 
-def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                 line_breaks_in_text: bool = True) -> DataFrame:
     """Read one raw source with a declared schema; an absent source gives an empty DataFrame.
 
     Parquet columns are read by name with the declared types. CSV sources must
@@ -58,13 +59,15 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     fills missing trailing fields with null, so no record is lost. Text keeps
     its leading and trailing spaces; quoted text may hold
     doubled quotes, commas and line breaks, so each file is read by one task.
+    For files known to hold no line breaks inside quotes, `line_breaks_in_text=False`
+    gives the same rows and splits large files over many tasks.
     """
     reader = spark.read.schema(schema)
     try:
         if fmt == "parquet":
             return reader.parquet(path)
         if fmt == "csv":
-            return reader.options(header=True, mode="PERMISSIVE", multiLine=True, quote='"', escape='"', enforceSchema=True,
+            return reader.options(header=True, mode="PERMISSIVE", multiLine=line_breaks_in_text, quote='"', escape='"', enforceSchema=True,
                                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
         raise ValueError(f"unsupported source format: {fmt}")
     except AnalysisException as e:

@@ -15,7 +15,7 @@ from graphweave.operators.adjacency import node_neighborhood
 from graphweave.plans import graph_jobs, release_jobs
 from graphweave.plans.tables import load_graph, load_table, table_path
 from graphweave.sources import graph_io, json_export, read_records
-from graphweave.sources.records import ENTITY_SCHEMA, RELATIONSHIP_SCHEMA
+from graphweave.sources.records import ENTITY_SCHEMA, OFFICER_SCHEMA, RELATIONSHIP_SCHEMA
 from graphweave.streaming import ingest as stream_ingest
 
 
@@ -195,6 +195,22 @@ def test_batch_search_trigram_path_matches_one_by_one(spark, monkeypatch, scale)
     assert got == brute_force_batch_search(graph, req, crit)
 
 
+def test_large_csv_files_are_split(spark):
+    path = os.path.join(fresh_dir(), "officers.csv")
+    with open(path, "w") as f:  # made-up names
+        f.write("node_id,name,country_codes,countries,source_label,valid_until,note,loaded_at\n")
+        f.writelines(f'{i}," Ann ""{i}"", Ltd ",,,s,,,2026-01-05 00:00:00\n' for i in range(3000))
+    whole = read_records(spark, path, OFFICER_SCHEMA, fmt="csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        split = read_records(spark, path, OFFICER_SCHEMA, fmt="csv", line_breaks_in_text=False)
+        assert split.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_release_round_trip(spark):
     """A release exported to headed CSV builds the same graph as its Parquet form."""
     d = data_dir("sf0.001")
