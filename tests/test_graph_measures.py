@@ -5,9 +5,10 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphweave.graph import Graph
-from graphweave.operators import density, importance, loops, misspellings, overlaps, reach, skew
+from graphweave.operators import analytics, density, importance, loops, misspellings, overlaps, reach, skew
 
 NODE = "id bigint, display_name string, node_type string"
 EDGE = "id bigint, source_id bigint, target_id bigint, edge_type string, start_date string, end_date string"
@@ -197,3 +198,16 @@ def test_misspelt_names(spark, monkeypatch, broadcast_rows):
     got = misspellings.misspelt_name_hits(
         make_graph(spark, nodes, []), spark.createDataFrame(watched, "request_id long, criterion_no int, value string")).collect()
     assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
+def test_a_watched_hub_is_listed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 100)
+    monkeypatch.setattr(analytics, "ROWS_PER_TASK", 50, raising=False)
+    graph = make_graph(spark, [(i, f"n{i}", "entity") for i in range(302)], [(i, 0) for i in range(1, 301)])
+    # Names made up for the test: three watchers of the hub, one of a node without links.
+    watch = spark.createDataFrame([(1, 1, "N0"), (2, 1, " n0 "), (3, 1, "n0"), (3, 2, "n301")], "request_id long, criterion_no int, value string")
+    rows = analytics.screen_names(graph, watch).withColumn("task", F.spark_partition_id()).collect()
+    hub = [r for r in rows if r.hit_id == 0]
+    assert sorted((r.request_id, r.neighbor_id, r.edges) for r in hub) == [(w, i, 1) for w in (1, 2, 3) for i in range(1, 301)]
+    assert len({r.task for r in hub}) > 3
+    assert [tuple(r)[:6] for r in rows if r.hit_id != 0] == [(3, 2, 301, None, None, 0)]
