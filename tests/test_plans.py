@@ -49,3 +49,14 @@ def test_top_degree_numbers_only_the_top_rows(spark):
     lines = text.splitlines()
     window = next(i for i, line in enumerate(lines) if "Window" in line)
     assert any("TakeOrderedAndProject" in line or "GlobalLimit" in line for line in lines[window:])
+
+
+def test_picking_neighbours_leaves_the_node_table_in_place(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for job in (graph_jobs.node_neighbors, graph_jobs.neighbor_nodes, analysis_jobs.k_hop_neighborhood):
+            text = plan(job(spark, data_dir("sf0.01")))
+            joins = [line for line in text.splitlines() if "LeftSemi" in line and "Join [id#" in line]
+            assert joins and all("BroadcastHashJoin" in line for line in joins), joins
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
