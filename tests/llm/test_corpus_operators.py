@@ -19,7 +19,7 @@ import corpus_pipeline
 from graphweave.llm import vector_duplicates
 from graphweave.llm.fingerprints import document_anchors, document_fingerprints
 from graphweave.llm.jobs import default_tokenizer
-from graphweave.llm.language_model import text_log_probabilities
+from graphweave.llm.language_model import text_log_probabilities, train_model
 from graphweave.llm.languages import language
 from graphweave.llm.mixing import describe, mix
 from graphweave.llm.near_duplicates import near_duplicates
@@ -425,3 +425,14 @@ def test_many_hash_ranges_select_the_hashes_inside(spark):
     ranges = [Interval(a, a + 3, 0, 2, 0) for a in range(-40_000, 0, 16)] + [Interval(a, a + 7, 0, 2, 0) for a in range(0, 40_000, 16)]
     hashes = spark.range(-40_000, 40_000).withColumnRenamed("id", "text_hash")
     assert hashes.where(_inside(ranges)).count() == 2500 * 4 + 2500 * 8
+
+
+def test_language_model_fits_its_weights_to_all_training_words(spark):
+    """Words that occur twice shape the weights as much as those that occur once."""
+    rng = np.random.default_rng(2)
+    # Words made up for the test.
+    words = sorted({"".join(rng.choice(["ba", "ne", "lo", "sti", "r"], rng.integers(2, 6))) + " " for _ in range(800)})
+    once, twice = (
+        train_model(spark.createDataFrame([(w.encode(), n) for w in words], "word binary, n long").repartition(3, "word")).weights
+        for n in (1, 2))
+    assert np.allclose(once, twice, atol=1e-4) and np.ptp(twice) > 0.1
