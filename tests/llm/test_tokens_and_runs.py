@@ -16,6 +16,7 @@ from graphweave.llm.jobs import default_tokenizer
 from graphweave.llm.periodic_runs import collapse_runs
 from graphweave.llm.textbytes import text_chunks
 from graphweave.llm.token_alignment import align_tokens, common_ends, link_support
+from graphweave.llm.tokens import PIECES_AT_ONCE, PieceEncoder
 
 PIECES = os.path.join(os.path.dirname(default_tokenizer()), "piece_bpe_32k.model")
 ODD = [None, "", " ", "  \n ", "\n\n", "one", "one", "x<|endoftext|> y", "<|endof", "text|>", "\x00a\x85 b", "don't 'S 1234é", "中文 字　 a",
@@ -48,6 +49,21 @@ def test_backtracking_gives_the_ids_of_merging():
     assert got == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_new_pieces_are_encoded_in_small_parts():
+    encoder, library, sizes = PieceEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer()), []
+
+    class Watched:
+        def encode(self, pieces, **options):
+            sizes.append(len(pieces))
+            return library.encode(pieces, **options)
+
+    encoder.tokenizer = Watched()
+    text = " ".join(f"w{i}" for i in range(PIECES_AT_ONCE + 10))
+    ids, _ = encoder.encode(next(text_chunks(pa.array([text]))))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(sizes) <= PIECES_AT_ONCE
+
+
 def test_texts_survive_encoding_and_decoding(spark, documents, texts):
     library = Tokenizer.from_file(default_tokenizer())
     encoded = encode_texts(documents, default_tokenizer())
