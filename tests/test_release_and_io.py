@@ -152,6 +152,18 @@ def test_batch_search_matches_one_by_one(spark):
     assert reasons == {k: v for k, v in checked.items() if v.startswith("invalid")}
 
 
+def test_matches_beyond_the_page_are_dropped_where_they_are_found(spark):
+    ids = spark.range(0, 60_000, 1, 2)
+    matches = ids.selectExpr("id % 3 AS request_id", "CAST(5 AS INT) AS page_limit", "CAST(id % 3 * 10 AS INT) AS page_offset", "id")
+    kept = search._first_matches(matches)
+    assert kept.schema == matches.schema
+    got = {r: [x["id"] for x in kept.where(F.col("request_id") == r).orderBy("id").collect()] for r in range(3)}
+    assert all(got[r][:5 + 10 * r] == list(range(r, 3 * (5 + 10 * r), 3)) for r in got)
+    assert sum(map(len, got.values())) <= 4 * (5 + 15 + 25)
+    backwards = search._first_matches(matches.coalesce(1).sortWithinPartitions(F.desc("id")))
+    assert [x["id"] for x in backwards.where("request_id = 1").orderBy("id").limit(15).collect()] == got[1][:15]
+
+
 def drop_files(df, folder, prefix):
     """Deliver a DataFrame's rows as new Parquet files directly inside `folder`."""
     staging = fresh_dir() + "/staging"
