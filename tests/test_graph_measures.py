@@ -70,6 +70,24 @@ def test_importance_is_near_the_exact_solution(graph, ends, monkeypatch, broadca
     assert sum(got.values()) == pytest.approx(1)
 
 
+def test_repeated_joins_move_only_the_other_side(spark):
+    links = skew.placed(spark.range(1000).select((F.col("id") % 50).alias("a"), F.col("id").alias("b")), "a")
+    few = spark.range(10).withColumnRenamed("id", "a").hint("merge")
+    joined = links.join(few, "a")
+    assert joined.count() == 200
+    moved, kept, _ = joined._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")
+    assert kept and "SortMergeJoin" in moved and "Exchange" not in moved
+    links.unpersist()
+
+
+def test_importance_writes_only_walks(spark, monkeypatch):
+    tables, real = [], importance.stored
+    monkeypatch.setattr(importance, "stored", lambda df, label: tables.append(df.columns) or real(df, label))
+    got = as_dict(importance.node_importance(make_graph(spark, [(i, "n", "entity") for i in (1, 2, 3)], [(1, 2), (2, 3)])))
+    assert sum(got.values()) == pytest.approx(1) and got[1] < got[2] < got[3]
+    assert not any("target_id" in columns for columns in tables)
+
+
 def test_triangles(graph, ends):
     near = linked(ends)
     want = {i: sum(b in near[a] for a, b in itertools.combinations(near[i], 2)) for i in near}
