@@ -181,6 +181,24 @@ def test_two_hop_counts_with_and_without_hubs(spark, graph, monkeypatch, directi
     assert hubbed == want
 
 
+def test_two_hop_counts_share_many_hubs(spark, monkeypatch):
+    """Twelve hubs that lead to ten nodes each are all counted once, not once for every seed next to them."""
+    hubs = range(1, 13)
+    ends = [(s, h) for s in range(101, 105) for h in hubs] + [(h, 1000 + 10 * h + i) for h in hubs for i in range(10)]
+    nodes = [(i, f"n{i}", "entity") for i in sorted({i for e in ends for i in e})]
+    made = Graph(spark.createDataFrame(nodes, "id bigint, display_name string, node_type string"),
+                 spark.createDataFrame([(i, a, b, "officer_of") for i, (a, b) in enumerate(ends)],
+                                       "id bigint, source_id bigint, target_id bigint, edge_type string"))
+    shared, real = [], traversal._hub_test
+    monkeypatch.setattr(traversal, "_hub_test", lambda hubs, c: shared.append(hubs) or real(hubs, c))
+    monkeypatch.setattr(traversal, "HUB_MIN_STEPS", 10)
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 10)
+    seeds = spark.createDataFrame([(101,), (104,)], "seed_id bigint")
+    got = {tuple(r) for r in traversal.two_hop_type_counts(made, seeds, "out").collect()}
+    assert got == {(101, "entity", 132), (104, "entity", 132)}
+    assert set(shared[0]["out"]) >= set(hubs)
+
+
 def test_top_k_per_group_matches_full_ranking(spark):
     rows = [(g, v) for g in range(3) for v in list(range(50)) + [7, 7]]
     df = spark.createDataFrame(rows, "g int, v int")
